@@ -11,6 +11,7 @@ from shelfrank.operators import interactions as I
 from shelfrank.operators import requests as R
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.topn import top_n_scores
+from shelfrank.plans.ratings import VALID_READ_ROWS_CTE
 from shelfrank.functions.vectors import dot
 from shelfrank.session import fresh_work_dir
 from shelfrank.sources import tables
@@ -213,3 +214,53 @@ def probe_fold_in_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = items.select("book_id", score.alias("score"))
     ranked = number_rows(scored, [F.col("score").desc(), F.col("book_id").asc()], "rank", start=1)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "book_id", "score")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+
+_DOT = "list_inner_product(u.features::DOUBLE[], i.features::DOUBLE[])"
+
+STORED_USER_TOP_BOOKS_SQL = f"""SELECT user_idx, CAST(rank AS INTEGER) AS rank, book_id, score FROM (
+  SELECT u.user_idx, i.book_id, {_DOT} AS score,
+         row_number() OVER (PARTITION BY u.user_idx ORDER BY {_DOT} DESC, i.book_id) AS rank
+  FROM user_vectors u CROSS JOIN item_vectors i) WHERE rank <= 1000"""
+
+SAMPLE_USER_TOP_BOOKS_SQL = f"""SELECT user_idx, CAST(rank AS INTEGER) AS rank, book_id, score FROM (
+  SELECT u.user_idx, i.book_id, {_DOT} AS score,
+         row_number() OVER (ORDER BY {_DOT} DESC, i.book_id) AS rank
+  FROM user_vectors u CROSS JOIN item_vectors i WHERE u.user_idx = 2123) WHERE rank <= 1000"""
+
+ITEM_POSITIONS_SQL = "SELECT book_id, row_number() OVER (ORDER BY book_id) - 1 AS item_pos FROM item_vectors"
+
+CATALOGUE_SIZE_SQL = "SELECT count(*) AS n_items FROM item_vectors"
+
+ITEM_MATRIX_LONG_SQL = """SELECT book_id, CAST(generate_subscripts(features, 1) AS INTEGER) AS dim,
+       CAST(unnest(features) AS DOUBLE) AS value FROM item_vectors"""
+
+PROBE_HISTORY_SQL = "SELECT book_id, 5.0::DOUBLE AS rating FROM item_vectors WHERE book_id % 500 = 0"
+
+_PROBE_SUMS = ", ".join(
+    f"coalesce(sum(5.0 * features[{d + 1}]::DOUBLE), 0) AS p{d}" for d in range(10)
+)
+_PROBE_SCORE = " + ".join(f"p.p{d} * i.features[{d + 1}]::DOUBLE" for d in range(10))
+
+PROBE_RANKING_SQL = f"""WITH p AS (SELECT {_PROBE_SUMS} FROM item_vectors WHERE book_id % 500 = 0)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, book_id) AS INTEGER) AS rank, book_id, score
+FROM (SELECT i.book_id, {_PROBE_SCORE} AS score FROM item_vectors i, p)"""
+
+_FOLD_SUMS = ", ".join(f"sum(h.rating * i.features[{d + 1}]::DOUBLE) AS p{d}" for d in range(10))
+_FOLD_SCORE = " + ".join(f"coalesce(v.p{d}, 0) * i.features[{d + 1}]::DOUBLE" for d in range(10))
+
+UNFACTORED_READER_TOP_BOOKS_SQL = f"""WITH {VALID_READ_ROWS_CTE},
+readers AS (SELECT user_id, user_idx FROM reader_ids r
+            WHERE NOT EXISTS (SELECT 1 FROM user_vectors u WHERE u.user_idx = r.user_idx)),
+rows AS (SELECT r.user_idx, v.item_id, v.rating, v.date_updated FROM valid v JOIN readers r USING (user_id)),
+h AS (SELECT user_idx, item_id, rating FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_idx, item_id ORDER BY date_updated DESC, rating DESC) AS k
+        FROM rows) WHERE k = 1),
+v AS (SELECT h.user_idx, {_FOLD_SUMS} FROM h JOIN item_vectors i ON i.book_id = h.item_id GROUP BY h.user_idx),
+s AS (SELECT r.user_idx, i.book_id, {_FOLD_SCORE} AS score
+      FROM readers r LEFT JOIN v ON v.user_idx = r.user_idx CROSS JOIN item_vectors i)
+SELECT user_idx, CAST(rank AS INTEGER) AS rank, book_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_idx ORDER BY score DESC, book_id) AS rank FROM s)
+WHERE rank <= 1000"""

@@ -83,3 +83,25 @@ def shelf_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_shelf_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC arrival day: rows, rows over a day late, and the largest delay in hours."""
     return I.late_rows_by_day(tables.shelf_events(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+
+_VALID_BOOK_ID = r"""(regexp_matches(book_id, '^[ \t\n\r\f\x0B]*[0-9]{1,10}[ \t\n\r\f\x0B]*$')
+    AND TRY_CAST(regexp_extract(book_id, '^[ \t\n\r\f\x0B]*([0-9]{1,10})[ \t\n\r\f\x0B]*$', 1) AS BIGINT) < 2147483648)"""
+
+VALIDATION_SUMMARY_SQL = f"""SELECT status, count(*) AS rows, count(DISTINCT user_id) AS users FROM (
+  SELECT user_id, CASE
+    WHEN NOT coalesce(is_read, false) THEN 'unread'
+    WHEN user_id IS NULL THEN 'null_user'
+    WHEN rating IS NULL THEN 'null_rating'
+    WHEN NOT coalesce({_VALID_BOOK_ID}, false) THEN 'bad_book_id'
+    ELSE 'valid' END AS status
+  FROM shelf_events) GROUP BY status"""
+
+LATE_ROWS_BY_DAY_SQL = """SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date,
+  count(*) AS rows,
+  count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(date_updated) > 86400000000) AS late_rows,
+  max((epoch_us(ingested_at) - epoch_us(date_updated)) / 3600000000.0)
+    FILTER (WHERE epoch_us(ingested_at) - epoch_us(date_updated) > 86400000000) AS max_delay_hours
+FROM shelf_events GROUP BY 1"""

@@ -22,6 +22,7 @@ from shelfrank.operators.training import (
     summarise_grid,
     train_als,
 )
+from shelfrank.plans.ratings import ENCODED_ROWS_CTE as _ENC
 from shelfrank.plans.ratings import encode_ratings, encoded_rows
 from shelfrank.session import fresh_work_dir
 from shelfrank.sources import tables
@@ -244,3 +245,45 @@ def fold_in_quality_on_planted(spark: SparkSession, data_dir: str, n: int = 100)
             (F.coalesce("hits", F.lit(0)) / F.col("n")).alias("recall_at_n"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views.
+
+_DOT = "list_inner_product(u.features::DOUBLE[], i.features::DOUBLE[])"
+
+STORED_PREDICTIONS_DROP_SQL = f"""WITH {_ENC}
+SELECT e.user_idx, e.item_id, e.rating, {_DOT} AS prediction
+FROM encoded e JOIN user_vectors u ON u.user_idx = e.user_idx JOIN item_vectors i ON i.book_id = e.item_id"""
+
+STORED_PREDICTIONS_NAN_SQL = f"""WITH {_ENC}
+SELECT e.user_idx, e.item_id, e.rating, coalesce({_DOT}, 'NaN'::DOUBLE) AS prediction
+FROM encoded e LEFT JOIN user_vectors u ON u.user_idx = e.user_idx LEFT JOIN item_vectors i ON i.book_id = e.item_id"""
+
+STORED_MODEL_RMSE_SQL = f"""SELECT 'drop' AS strategy, count(*) AS n, sqrt(avg((rating - prediction) ^ 2)) AS rmse
+FROM ({STORED_PREDICTIONS_DROP_SQL})
+UNION ALL
+SELECT 'nan', count(*), sqrt(avg((rating - prediction) ^ 2)) FROM ({STORED_PREDICTIONS_NAN_SQL})"""
+
+_BUCKET = "CAST('0x' || substr(md5('42:' || e.user_id || ':' || e.book_id), 1, 8) AS BIGINT)"
+
+STORED_MODEL_SPLIT_RMSE_SQL = f"""WITH {_ENC},
+p AS (SELECT CASE WHEN {_BUCKET} % 100 < 80 THEN 'train' ELSE 'test' END AS split, e.rating,
+             {_DOT} AS prediction
+      FROM encoded e LEFT JOIN user_vectors u ON u.user_idx = e.user_idx LEFT JOIN item_vectors i ON i.book_id = e.item_id)
+SELECT split, count(*) AS n, count(prediction) AS n_scored, sqrt(avg((rating - prediction) ^ 2)) AS rmse
+FROM p GROUP BY split"""
+
+STORED_FACTORS_SQL = """SELECT 'user' AS kind, user_idx AS id, features FROM user_vectors
+UNION ALL SELECT 'item', book_id, features FROM item_vectors"""
+
+STORED_USER_MAP_SQL = "SELECT user_id, user_idx FROM reader_ids"
+
+DENSE_USER_MAP_SQL = """SELECT user_id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS INTEGER) AS user_idx
+FROM (SELECT DISTINCT user_id FROM shelf_events WHERE user_id IS NOT NULL)"""
+
+EXTENDED_USER_MAP_SQL = """WITH new AS (
+  SELECT DISTINCT user_id FROM shelf_events s
+  WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM reader_ids r WHERE r.user_id = s.user_id))
+SELECT user_id, user_idx, false AS is_new FROM reader_ids
+UNION ALL
+SELECT user_id, (SELECT max(user_idx) + 1 FROM reader_ids) + row_number() OVER (ORDER BY user_id) - 1, true FROM new"""

@@ -83,3 +83,63 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded ratings with one of three seeded hash folds."""
     return with_fold(encoded_rows(spark, data_dir)).select("user_idx", "item_id", "rating", "fold")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their own names.  Each states what the job of the same subject returns.
+
+# Valid read rows with their integer book id, as a common table expression.
+VALID_READ_ROWS_CTE = r"""
+valid AS (
+  SELECT user_id, book_id, rating, date_added, date_updated,
+         CAST(TRY_CAST(regexp_extract(book_id, '^[ \t\n\r\f\x0B]*([0-9]{1,10})[ \t\n\r\f\x0B]*$', 1) AS BIGINT) AS INTEGER) AS item_id
+  FROM shelf_events
+  WHERE is_read AND user_id IS NOT NULL AND rating IS NOT NULL
+    AND regexp_matches(book_id, '^[ \t\n\r\f\x0B]*[0-9]{1,10}[ \t\n\r\f\x0B]*$')
+    AND TRY_CAST(regexp_extract(book_id, '^[ \t\n\r\f\x0B]*([0-9]{1,10})[ \t\n\r\f\x0B]*$', 1) AS BIGINT) < 2147483648
+)"""
+
+ENCODED_ROWS_CTE = VALID_READ_ROWS_CTE + r""",
+encoded AS (
+  SELECT CAST(r.user_idx AS INTEGER) AS user_idx, v.item_id, v.rating, v.user_id, v.book_id
+  FROM valid v JOIN reader_ids r ON r.user_id = v.user_id
+)"""
+
+READ_ROWS_SQL = "SELECT * FROM shelf_events WHERE is_read"
+
+TRAINING_TRIPLES_SQL = f"WITH {VALID_READ_ROWS_CTE} SELECT user_id, item_id, rating FROM valid"
+
+ENCODED_TRIPLES_SQL = f"WITH {ENCODED_ROWS_CTE} SELECT user_idx, item_id, rating FROM encoded"
+
+LOG_READERS_SQL = "SELECT DISTINCT user_id FROM shelf_events WHERE user_id IS NOT NULL"
+
+TRAINED_ITEMS_SQL = f"WITH {VALID_READ_ROWS_CTE} SELECT DISTINCT item_id FROM valid"
+
+UNMAPPED_READERS_SQL = f"""WITH {VALID_READ_ROWS_CTE}
+SELECT user_id, count(*) AS rows, count(DISTINCT item_id) AS items, min(date_added) AS first_added
+FROM valid v
+WHERE NOT EXISTS (SELECT 1 FROM reader_ids r WHERE r.user_id = v.user_id)
+GROUP BY user_id"""
+
+REPEATED_PAIRS_SQL = f"""WITH {VALID_READ_ROWS_CTE}
+SELECT user_id, item_id, count(*) AS rows, count(DISTINCT rating) AS ratings,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM valid GROUP BY user_id, item_id HAVING count(*) >= 2"""
+
+READERS_WITHOUT_VECTORS_SQL = """SELECT user_id, user_idx FROM reader_ids r
+WHERE NOT EXISTS (SELECT 1 FROM user_vectors u WHERE u.user_idx = r.user_idx)"""
+
+ITEM_SHARE_SQL = f"""WITH {VALID_READ_ROWS_CTE},
+per_item AS (SELECT item_id, count(*) AS rows, count(DISTINCT user_id) AS readers FROM valid GROUP BY item_id)
+SELECT item_id, rows, readers, rows / (SELECT count(*) FROM valid) AS share,
+       CAST(row_number() OVER (ORDER BY rows DESC, item_id) AS INTEGER) AS rank
+FROM per_item"""
+
+_BUCKET = "CAST('0x' || substr(md5('42:' || user_id || ':' || book_id), 1, 8) AS BIGINT)"
+
+HASH_SPLIT_SQL = f"""WITH {ENCODED_ROWS_CTE}
+SELECT user_idx, item_id, rating, CASE WHEN {_BUCKET} % 100 < 80 THEN 'train' ELSE 'test' END AS split
+FROM encoded"""
+
+HASH_FOLDS_SQL = f"""WITH {ENCODED_ROWS_CTE}
+SELECT user_idx, item_id, rating, CAST({_BUCKET} % 3 AS INTEGER) AS fold FROM encoded"""
