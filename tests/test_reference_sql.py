@@ -1,0 +1,86 @@
+"""Each job with a reference SQL statement returns the same rows as DuckDB."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+import pytest
+
+from shelfrank.plans import candidates, ingest, models, ratings
+
+TABLES = ["shelf_events", "shelf_lines", "reader_ids", "user_vectors", "item_vectors", "request_records"]
+
+CASES = {
+    "filter_read": (ratings.filter_read, ratings.READ_ROWS_SQL),
+    "project_ratings": (ratings.project_ratings, ratings.TRAINING_TRIPLES_SQL),
+    "encode_ratings": (ratings.encode_ratings, ratings.ENCODED_TRIPLES_SQL),
+    "distinct_users": (ratings.distinct_users, ratings.LOG_READERS_SQL),
+    "distinct_items": (ratings.distinct_items, ratings.TRAINED_ITEMS_SQL),
+    "unmapped_read_rows": (ratings.unmapped_read_rows, ratings.UNMAPPED_READERS_SQL),
+    "repeated_read_pairs": (ratings.repeated_read_pairs, ratings.REPEATED_PAIRS_SQL),
+    "users_without_factors": (ratings.users_without_factors, ratings.READERS_WITHOUT_VECTORS_SQL),
+    "hot_item_share": (ratings.hot_item_share, ratings.ITEM_SHARE_SQL),
+    "split_ratings": (ratings.split_ratings, ratings.HASH_SPLIT_SQL),
+    "assign_folds": (ratings.assign_folds, ratings.HASH_FOLDS_SQL),
+    "shelf_validation_summary": (ingest.shelf_validation_summary, ingest.VALIDATION_SUMMARY_SQL),
+    "late_shelf_rows": (ingest.late_shelf_rows, ingest.LATE_ROWS_BY_DAY_SQL),
+    "predict_ratings_drop": (models.predict_ratings_drop, models.STORED_PREDICTIONS_DROP_SQL),
+    "predict_ratings_nan": (models.predict_ratings_nan, models.STORED_PREDICTIONS_NAN_SQL),
+    "rmse_of_predictions": (models.rmse_of_predictions, models.STORED_MODEL_RMSE_SQL),
+    "stored_model_holdout_rmse": (models.stored_model_holdout_rmse, models.STORED_MODEL_SPLIT_RMSE_SQL),
+    "model_roundtrip": (models.model_roundtrip, models.STORED_FACTORS_SQL),
+    "read_user_map_roundtrip": (models.read_user_map_roundtrip, models.STORED_USER_MAP_SQL),
+    "build_user_map": (models.build_user_map, models.DENSE_USER_MAP_SQL),
+    "extend_user_map": (models.extend_user_map, models.EXTENDED_USER_MAP_SQL),
+    "recommend_all_users": (candidates.recommend_all_users, candidates.STORED_USER_TOP_BOOKS_SQL),
+    "recommend_sample_user": (candidates.recommend_sample_user, candidates.SAMPLE_USER_TOP_BOOKS_SQL),
+    "recommend_unfactored_users": (candidates.recommend_unfactored_users, candidates.UNFACTORED_READER_TOP_BOOKS_SQL),
+    "index_items": (candidates.index_items, candidates.ITEM_POSITIONS_SQL),
+    "count_items": (candidates.count_items, candidates.CATALOGUE_SIZE_SQL),
+    "item_factor_long": (candidates.item_factor_long, candidates.ITEM_MATRIX_LONG_SQL),
+    "probe_history": (candidates.probe_history, candidates.PROBE_HISTORY_SQL),
+    "probe_fold_in_trial": (candidates.probe_fold_in_trial, candidates.PROBE_RANKING_SQL),
+}
+
+
+def _duck(folder: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    return con.sql(sql).df()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else round(v, 6)
+    if hasattr(v, "tolist") and not isinstance(v, str):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if v is None or v is pd.NaT:
+        return None
+    if hasattr(v, "isoformat"):
+        ts = pd.Timestamp(v)
+        return (ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts).isoformat()
+    return v
+
+
+def _rows(df: pd.DataFrame) -> list:
+    return sorted((tuple(_norm(x) for x in rec) for rec in df.itertuples(index=False)), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    job, sql = CASES[name]
+    path = os.path.join(data_root, folder)
+    mine = job(spark, path).toPandas()
+    theirs = _duck(path, sql)
+    assert list(mine.columns) == list(theirs.columns)
+    a, b = _rows(mine), _rows(theirs)
+    assert len(a) == len(b)
+    assert a == b
