@@ -6,19 +6,22 @@ succeeds with exactly two elements, the marker last, only when the line holds
 exactly one complete JSON value.  Field readers then check the JSON type of
 each field before converting it, so a quoted number never becomes a number
 and a number never becomes a string by accident.
+
+Parsing is staged in separate projections (parse once, then pick each field
+and its JSON type once, then convert), so the optimizer keeps one parse per
+row instead of inlining it into every field expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A string that real payloads never contain, used to detect trailing text.
 _END_MARKER = "\\u0001shelfrank-end"
 _END_VALUE = "\u0001shelfrank-end"
 
-# Characters removed around a landed line: one leading byte-order mark, then
-# ASCII white space on both sides.
+# One leading byte-order mark is removed from a landed line.
 _BOM = "﻿"
 
 
@@ -28,74 +31,70 @@ def strip_line(line: Column) -> Column:
     return F.regexp_replace(no_bom, r"^[ \t\n\r\f\u000B]+|[ \t\n\r\f\u000B]+$", "")
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON object, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    first = F.variant_get(wrapped, "$[0]", "variant")
+def with_object(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """Add ``out``: the VARIANT of ``text`` when it is exactly one JSON object, else null."""
+    wrapped = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))))
+    w = F.col("_wrapped")
+    first = F.variant_get(w, "$[0]", "variant")
     ok = (
-        F.try_variant_get(wrapped, "$[1]", "string").eqNullSafe(F.lit(_END_VALUE))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+        F.try_variant_get(w, "$[1]", "string").eqNullSafe(F.lit(_END_VALUE))
+        & F.try_variant_get(w, "$[2]", "variant").isNull()
         & F.startswith(F.schema_of_variant(first), F.lit("OBJECT"))
     )
-    return F.when(ok, first)
-
-
-def field(obj: Column, name: str) -> Column:
-    """The raw VARIANT of a top-level field (null when absent)."""
-    return F.try_variant_get(obj, f"$.{name}", "variant")
+    return wrapped.withColumn(out, F.when(ok, first)).drop("_wrapped")
 
 
-def json_kind(v: Column) -> Column:
-    """The JSON type of a VARIANT: STRING, BIGINT, DECIMAL(..), DOUBLE, BOOLEAN, VOID, ..."""
-    return F.schema_of_variant(v)
+def with_fields(df: DataFrame, obj: str, names: list[str], prefix: str = "_f_") -> DataFrame:
+    """Add ``<prefix><name>`` (the field's VARIANT) and ``<prefix><name>_kind`` (its JSON type)."""
+    picked = df.select("*", *[F.try_variant_get(F.col(obj), f"$.{n}", "variant").alias(f"{prefix}{n}") for n in names])
+    return picked.select("*", *[F.schema_of_variant(F.col(f"{prefix}{n}")).alias(f"{prefix}{n}_kind") for n in names])
 
 
-def is_number(v: Column) -> Column:
-    kind = json_kind(v)
+def is_number_kind(kind: Column) -> Column:
     return (kind == "BIGINT") | (kind == "DOUBLE") | F.startswith(kind, F.lit("DECIMAL"))
 
 
-def is_integer(v: Column) -> Column:
-    """A JSON integer that fits 64 bits (larger integers arrive as DECIMAL)."""
-    return json_kind(v) == "BIGINT"
-
-
-def as_string(v: Column) -> Column:
+def as_string(v: Column, kind: Column) -> Column:
     """The value of a JSON string, null for any other type."""
-    return F.when(json_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def as_number(v: Column) -> Column:
+def as_number(v: Column, kind: Column) -> Column:
     """A JSON number as DOUBLE; null for strings, booleans, null and absence."""
-    return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
+    return F.when(is_number_kind(kind), F.try_variant_get(v, "$", "double"))
 
 
-def is_true(v: Column) -> Column:
+def is_true(v: Column, kind: Column) -> Column:
     """True only for the JSON literal ``true``; absent and null count as false."""
-    return F.coalesce(
-        F.when(json_kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean")), F.lit(False)
-    )
+    return F.coalesce(F.when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean")), F.lit(False))
 
 
-def scalar_text(v: Column, raw_json: Column, path: str) -> Column:
+def scalar_text(v: Column, kind: Column, raw_json: Column, path: str) -> Column:
     """Text of a JSON string or number: a string as is, a bare integer in decimal.
 
     Non-integral numbers take their literal text from ``raw_json`` so that
     ``12.0`` stays ``12.0``.
     """
-    kind = json_kind(v)
     return (
         F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
         .when(kind == "BIGINT", F.try_variant_get(v, "$", "string"))
-        .when(is_number(v), F.get_json_object(raw_json, f"$.{path}"))
+        .when(is_number_kind(kind), F.get_json_object(raw_json, f"$.{path}"))
     )
 
 
-def digits_id(v: Column, max_digits: int = 19) -> Column:
-    """An integer id given as a JSON integer or as a string of ASCII digits."""
-    kind = json_kind(v)
+def digits_id(v: Column, kind: Column, max_digits: int = 19) -> Column:
+    """An integer id given as a JSON integer (fitting 64 bits) or a string of ASCII digits."""
     text = F.try_variant_get(v, "$", "string")
     from_string = F.when(text.rlike(rf"^[0-9]{{1,{max_digits}}}$"), text.try_cast("bigint"))
-    return F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint")).when(
-        kind == "STRING", from_string
-    )
+    return F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint")).when(kind == "STRING", from_string)
+
+
+def element_id(e: Column) -> Column:
+    """``digits_id`` of an array element's ``id`` field (inside a higher-order function)."""
+    v = F.try_variant_get(e, "$.id", "variant")
+    return digits_id(v, F.schema_of_variant(v))
+
+
+def element_number(e: Column, name: str) -> Column:
+    v = F.try_variant_get(e, f"$.{name}", "variant")
+    return as_number(v, F.schema_of_variant(v))

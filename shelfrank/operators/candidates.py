@@ -17,6 +17,7 @@ from shelfrank.config import DEFAULT_N_CANDIDATES, DEFAULT_RANK
 from shelfrank.functions.vectors import element, zeros
 from shelfrank.operators import requests as R
 from shelfrank.operators.topn import DEFAULT_BROADCAST_BYTES, top_n_scores
+from shelfrank.session import ensure_checkpoint_dir
 
 _ROW_BYTES = 48
 
@@ -113,12 +114,19 @@ def select_candidates(
 ) -> DataFrame:
     """Top-n books for every decoded request by its route.
 
+    The request vectors (one small row per request) are checkpointed to the
+    shared folder first: decoding and fold-in run once, the request count is
+    read from the checkpoint, and a lost executor recomputes only scoring.
+
     Output: request_id, key, user_idx, route, rank, book_id, score.
     """
     if n_items is None:
         n_items = items.count()
     side = catalogue_side(items, n_items, rank)
-    vectors = request_vectors(requests, user_vectors, side, rank)
+    ensure_checkpoint_dir(requests.sparkSession)
+    vectors = request_vectors(requests, user_vectors, side, rank).checkpoint(eager=True)
+    if n_queries is None:
+        n_queries = vectors.count()
     return top_n_scores(
         vectors,
         items,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions import json_fields as J
 from shelfrank.functions.ids import book_item_id
+from shelfrank.functions.rows import rows_where
 
 # Quarantine reasons, in the order they are tested.
 NOT_JSON_OBJECT = "not_json_object"
@@ -25,21 +26,7 @@ ACCEPTED_COLUMNS = ["src_file", "line_no", "user_id", "book_id", "item_id", "is_
 QUARANTINE_COLUMNS = ["src_file", "line_no", "reason", "value"]
 
 
-def _parsed_fields(value: Column) -> dict[str, Column]:
-    text = J.strip_line(value)
-    obj = J.parse_object(text)
-    ok = obj.isNotNull()
-    book = J.field(obj, "book_id")
-    user = J.field(obj, "user_id")
-    return {
-        "ok": ok,
-        "user_id": J.as_string(user),
-        "user_kind": J.json_kind(user),
-        "book_id": J.scalar_text(book, text, "book_id"),
-        "review_id": J.as_string(J.field(obj, "review_id")),
-        "is_read": F.when(ok, J.is_true(J.field(obj, "is_read"))),
-        "rating": J.as_number(J.field(obj, "rating")),
-    }
+_FIELDS = ["user_id", "book_id", "review_id", "is_read", "rating"]
 
 
 def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -49,17 +36,25 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     integer; ``is_read`` is true only for the JSON literal true; ``rating`` is
     a JSON number or null.
     """
-    f = _parsed_fields(F.col(value_col))
-    return lines.select(
+    staged = lines.select("src_file", "line_no", F.col(value_col).alias("value")).withColumn(
+        "_text", J.strip_line(F.col("value"))
+    )
+    staged = J.with_fields(J.with_object(staged, F.col("_text"), "_obj"), "_obj", _FIELDS)
+
+    def f(name):
+        return F.col(f"_f_{name}"), F.col(f"_f_{name}_kind")
+
+    ok = F.col("_obj").isNotNull()
+    return staged.select(
         "src_file",
         "line_no",
-        f["ok"].alias("ok"),
-        f["user_id"].alias("user_id"),
-        f["book_id"].alias("book_id"),
-        f["review_id"].alias("review_id"),
-        f["is_read"].alias("is_read"),
-        f["rating"].alias("rating"),
-        F.col(value_col).alias("value"),
+        ok.alias("ok"),
+        J.as_string(*f("user_id")).alias("user_id"),
+        J.scalar_text(*f("book_id"), F.col("_text"), "book_id").alias("book_id"),
+        J.as_string(*f("review_id")).alias("review_id"),
+        F.when(ok, J.is_true(*f("is_read"))).alias("is_read"),
+        J.as_number(*f("rating")).alias("rating"),
+        "value",
     )
 
 
@@ -81,11 +76,14 @@ def classify_lines(parsed: DataFrame) -> DataFrame:
 
 
 def accepted(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
+    """Accepted lines (each line parsed once, not again inside a pushed-down filter)."""
+    return rows_where(
+        classified.withColumn("_ok", F.col("reason").isNull()), lambda s: s["_ok"], ACCEPTED_COLUMNS + ["_ok"]
+    ).drop("_ok")
 
 
 def rejected(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return rows_where(classified, lambda s: s["reason"].isNotNull(), QUARANTINE_COLUMNS)
 
 
 def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

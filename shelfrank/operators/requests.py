@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import NO_KEY
 from shelfrank.functions import json_fields as J
+from shelfrank.functions.rows import rows_where
 from shelfrank.functions.text import is_utf8, utf8_or_null
 from shelfrank.functions.timeutil import utc_hour
 
@@ -30,8 +31,12 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); copies are identical."""
-    return records.dropDuplicates(RECORD_ID)
+    """One row per (topic, partition, offset).
+
+    Redelivered copies are identical in every column, so whole-row
+    de-duplication is a hash aggregate that combines copies map-side.
+    """
+    return records.distinct()
 
 
 def request_id_of(records: DataFrame):
@@ -48,15 +53,12 @@ def decode_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def _history(obj) -> F.Column:
+def _history(obj: F.Column) -> F.Column:
     """History elements in order; elements without an integer id and a numeric rating drop out."""
     elements = F.try_variant_get(obj, "$.history", "array<variant>")
     as_structs = F.transform(
         elements,
-        lambda e: F.struct(
-            J.digits_id(F.try_variant_get(e, "$.id", "variant")).alias("id"),
-            J.as_number(F.try_variant_get(e, "$.rating", "variant")).alias("rating"),
-        ),
+        lambda e: F.struct(J.element_id(e).alias("id"), J.element_number(e, "rating").alias("rating")),
     )
     kept = F.filter(as_structs, lambda x: x["id"].isNotNull() & x["rating"].isNotNull())
     return F.coalesce(kept, F.array().cast("array<struct<id:bigint,rating:double>>"))
@@ -67,45 +69,62 @@ def classify_records(records: DataFrame) -> DataFrame:
 
     Output columns: request_id, key, user_idx, history, reason, value, timestamp.
     """
-    text = utf8_or_null(F.col("value"))
-    obj = J.parse_object(text)
-    user_idx = J.digits_id(J.field(obj, "userId"))
+    staged = records.select(
+        request_id_of(records).alias("request_id"),
+        "key",
+        "value",
+        "timestamp",
+        is_utf8(F.col("key")).alias("_key_ok"),
+        is_utf8(F.col("value")).alias("_value_ok"),
+    ).withColumn("_text", F.when(F.col("_value_ok"), F.col("value").cast("string")))
+    staged = J.with_fields(J.with_object(staged, F.col("_text"), "_obj"), "_obj", ["userId"])
+    user_idx = J.digits_id(F.col("_f_userId"), F.col("_f_userId_kind"))
+    decoded = staged.select("*", user_idx.alias("user_idx"))
     reason = (
-        F.when(F.col("key").isNotNull() & ~is_utf8(F.col("key")), F.lit(BAD_KEY))
+        F.when(F.col("key").isNotNull() & ~F.col("_key_ok"), F.lit(BAD_KEY))
         .when(F.col("value").isNull(), F.lit(NULL_VALUE))
-        .when(~is_utf8(F.col("value")), F.lit(BAD_UTF8))
-        .when(obj.isNull(), F.lit(BAD_JSON))
-        .when(user_idx.isNull(), F.lit(BAD_USER_ID))
+        .when(~F.col("_value_ok"), F.lit(BAD_UTF8))
+        .when(F.col("_obj").isNull(), F.lit(BAD_JSON))
+        .when(F.col("user_idx").isNull(), F.lit(BAD_USER_ID))
     )
-    return records.select(
-        request_id_of(records).alias("request_id"),
+    return decoded.select(
+        "request_id",
         F.coalesce(F.col("key").cast("string"), F.lit(NO_KEY)).alias("key"),
-        user_idx.alias("user_idx"),
-        _history(obj).alias("history"),
+        "user_idx",
+        F.when(reason.isNull(), _history(F.col("_obj"))).alias("history"),
         reason.alias("reason"),
-        F.col("value"),
-        F.col("timestamp"),
+        "value",
+        "timestamp",
     )
 
 
+VALID_COLUMNS = ["request_id", "key", "user_idx", "history"]
+REJECT_COLUMNS = ["request_id", "reason", "value", "timestamp"]
+
+
+def valid_of(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Decoded requests of classified records (each record parsed once)."""
+    cols = VALID_COLUMNS + list(extra or []) + ["_valid"]
+    return rows_where(
+        classified.withColumn("_valid", F.col("reason").isNull()), lambda s: s["_valid"], cols
+    ).drop("_valid")
+
+
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """Rejected records of classified records, with reason and raw bytes."""
+    return rows_where(classified, lambda s: s["reason"].isNotNull(), REJECT_COLUMNS)
+
+
 def decode_requests(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Valid requests: request_id, key, user_idx, history (ordered list)."""
     base = dedupe_records(records) if deduplicate else records
-    return (
-        classify_records(base)
-        .where(F.col("reason").isNull())
-        .select("request_id", "key", "user_idx", "history")
-    )
+    return valid_of(classify_records(base))
 
 
 def reject_requests(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Records that do not decode, with the first reason that applies and the raw value."""
     base = dedupe_records(records) if deduplicate else records
-    return (
-        classify_records(base)
-        .where(F.col("reason").isNotNull())
-        .select("request_id", "reason", "value", "timestamp")
-    )
+    return rejects_of(classify_records(base))
 
 
 def rejects_by_hour(rejects: DataFrame) -> DataFrame:

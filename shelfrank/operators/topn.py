@@ -189,11 +189,16 @@ def top_n_scores(
         *[F.col(c) for c in carry],
         F.col(query_features).cast("array<double>").alias("f"),
     )
+    # The blocks are small on the wire but carry all the compute, so their
+    # partition count is fixed here: adaptive execution would otherwise merge
+    # them into a few tasks by byte size.
+    tasks = max(1, min(n_query_blocks, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
     query_blocks = (
         queries.select(
             F.pmod(F.xxhash64(F.col(query_id)), F.lit(n_query_blocks)).cast("int").alias("_qb"),
             query_struct.alias("_q"),
         )
+        .repartition(tasks, "_qb")
         .groupBy("_qb")
         .agg(F.collect_list("_q").alias("queries"))
     )

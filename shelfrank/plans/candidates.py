@@ -13,7 +13,7 @@ from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.topn import top_n_scores
 from shelfrank.plans.ratings import VALID_READ_ROWS_CTE
 from shelfrank.functions.vectors import dot
-from shelfrank.session import fresh_work_dir
+from shelfrank.session import ensure_checkpoint_dir, fresh_work_dir
 from shelfrank.sources import tables
 
 N = DEFAULT_N_CANDIDATES
@@ -42,9 +42,11 @@ def fold_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidates_for(spark: SparkSession, data_dir: str, route: str | None, n: int = N) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     vectors = _request_vectors(spark, data_dir)
     if route is not None:
         vectors = vectors.where(F.col("route") == route)
+    vectors = vectors.checkpoint(eager=True)
     return top_n_scores(
         vectors, tables.item_vectors(spark, data_dir), n, query_id="request_id", rank=K,
         carry=["key", "user_idx", "route"],
