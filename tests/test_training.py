@@ -49,7 +49,7 @@ def test_split_and_folds_keep_pairs_together(spark):
 
 
 def test_grid_selection_prefers_lower_error(spark):
-    ratings = _planted(spark, users=40, items=30)
+    ratings = _planted(spark, users=150, items=80)
     with_folds = ratings.withColumn("fold", (F.col("user_idx") + F.col("item_id")) % 3)
     grid = [AlsParams(rank=3, max_iter=10, reg_param=0.01), AlsParams(rank=1, max_iter=2, reg_param=0.01)]
     per_fold = cross_validate(with_folds, grid=grid)
