@@ -86,14 +86,62 @@ def _top_n_single(query_mat: np.ndarray, item_mat: np.ndarray, n: int) -> tuple[
     return np.take_along_axis(cand, order, axis=1), np.take_along_axis(exact, order, axis=1)
 
 
-def _score_pairs(n: int, rank: int, carry: list[str], out_schema: pa.Schema, single: bool = False):
+def _merge(best, new, n: int):
+    """Keep the best ``n`` of two (ids, scores) candidate sets per row."""
+    if best is None:
+        return new
+    ids = np.concatenate([best[0], new[0]], axis=1)
+    vals = np.concatenate([best[1], new[1]], axis=1)
+    order = np.lexsort((ids, -vals))[:, :n]
+    return np.take_along_axis(ids, order, axis=1), np.take_along_axis(vals, order, axis=1)
+
+
+def _score_pairs(n: int, rank: int, carry: list[str], out_schema: pa.Schema, single: bool = False, merge: bool = False):
+    """Arrow kernel over (query block, item block) rows.
+
+    With ``merge``, all item blocks of a query block arrive one after the
+    other in the same task (broadcast catalogue); their candidates are merged
+    in memory and only the final ``n`` per query are emitted, already ranked.
+    """
+
+    def emit(q, ids, vals):
+        k = ids.shape[1]
+        owner = pa.array(np.repeat(np.arange(len(q)), k))
+        arrays = [q.field("qid").take(owner)] + [q.field(c).take(owner) for c in carry]
+        arrays += [
+            pa.array(ids.ravel(), pa.int64()),
+            pa.array(vals.ravel(), pa.float64()),
+            pa.array(np.tile(np.arange(1, k + 1, dtype=np.int32), len(q)), pa.int32()),
+        ]
+        return pa.RecordBatch.from_arrays(arrays, schema=out_schema)
+
+    def block_top(query_mat, book_ids, item_mat):
+        step = max(1, _MAX_SCORE_CELLS // max(1, len(book_ids)))
+        for s in range(0, query_mat.shape[0], step):
+            e = min(query_mat.shape[0], s + step)
+            if single:
+                cols, vals = _top_n_single(query_mat[s:e], item_mat, n)
+            else:
+                cols, vals = _top_n_rows(query_mat[s:e] @ item_mat.T, n)
+            yield s, e, book_ids[cols], vals
+
     def run(batches):
+        current, queries_of, best, done = None, None, None, set()
         for batch in batches:
+            qb_col = batch.column("_qb").to_numpy(zero_copy_only=False)
             queries = batch.column("queries")
             items = batch.column("items")
             for r in range(batch.num_rows):
                 q = queries[r].values
                 it = items[r].values
+                if merge and qb_col[r] != current:
+                    if current is not None:
+                        done.add(current)
+                        if best is not None:
+                            yield emit(queries_of, *best)
+                    if qb_col[r] in done:
+                        raise RuntimeError("item blocks of a query block did not arrive together")
+                    current, queries_of, best = qb_col[r], q, None
                 if len(q) == 0 or len(it) == 0:
                     continue
                 book_ids = it.field("id").to_numpy(zero_copy_only=False)
@@ -101,23 +149,15 @@ def _score_pairs(n: int, rank: int, carry: list[str], out_schema: pa.Schema, sin
                 book_ids = book_ids[order]
                 item_mat = _matrix(it.field("f"), rank, "item")[order]
                 query_mat = _matrix(q.field("f"), rank, "query")
-                step = max(1, _MAX_SCORE_CELLS // max(1, len(book_ids)))
-                for s in range(0, len(q), step):
-                    e = min(len(q), s + step)
-                    if single:
-                        cols, vals = _top_n_single(query_mat[s:e], item_mat, n)
-                    else:
-                        cols, vals = _top_n_rows(query_mat[s:e] @ item_mat.T, n)
-                    k = cols.shape[1]
-                    owner = pa.array(np.repeat(np.arange(s, e), k))
-                    arrays = [q.field("qid").take(owner)]
-                    arrays += [q.field(c).take(owner) for c in carry]
-                    arrays += [
-                        pa.array(book_ids[cols.ravel()], pa.int64()),
-                        pa.array(vals.ravel(), pa.float64()),
-                        pa.array(np.tile(np.arange(1, k + 1, dtype=np.int32), e - s), pa.int32()),
-                    ]
-                    yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
+                if merge:
+                    parts = [(ids, vals) for _, _, ids, vals in block_top(query_mat, book_ids, item_mat)]
+                    new = (np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
+                    best = _merge(best, new, n)
+                else:
+                    for s, e, ids, vals in block_top(query_mat, book_ids, item_mat):
+                        yield emit(q.slice(s, e - s), ids, vals)
+        if merge and current is not None and best is not None:
+            yield emit(queries_of, *best)
 
     return run
 
@@ -203,24 +243,29 @@ def top_n_scores(
         .agg(F.collect_list("_q").alias("queries"))
     )
     catalogue_bytes = n_items * (rank * 4 + _ROW_OVERHEAD_BYTES)
-    right = F.broadcast(item_blocks) if catalogue_bytes <= broadcast_bytes else item_blocks
+    broadcast = catalogue_bytes <= broadcast_bytes
+    right = F.broadcast(item_blocks) if broadcast else item_blocks
     pairs = query_blocks.select(
-        "queries", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1))).alias("_ib")
+        "_qb", "queries", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1))).alias("_ib")
     ).join(right, "_ib")
+    # With a broadcast catalogue every item block of a query block is joined
+    # in the same task, one after the other, so the kernel merges them and
+    # emits final ranks; otherwise a per-query window finishes the ranking.
+    merge = broadcast and n_item_blocks > 1 and ranked
 
     arrow_schema = pa.schema(
         [pa.field(query_id, _arrow_type(qfields[0].dataType))]
         + [pa.field(c, _arrow_type(queries.schema[c].dataType)) for c in carry]
         + [pa.field(item_id, pa.int64()), pa.field("score", pa.float64()), pa.field("rank", pa.int32())]
     )
-    scored = pairs.select("queries", "items").mapInArrow(
-        _score_pairs(n, rank, carry, arrow_schema, single=(precision == "single")), out_struct
+    scored = pairs.select("_qb", "queries", "items").mapInArrow(
+        _score_pairs(n, rank, carry, arrow_schema, single=(precision == "single"), merge=merge), out_struct
     )
     if not ranked:
         if n < n_items:
             raise ValueError("unranked output needs n >= the number of books")
         return scored.select(query_id, *carry, item_id, "score")
-    if n_item_blocks == 1:
+    if n_item_blocks == 1 or merge:
         return scored.select(*final_cols)
     w = Window.partitionBy(query_id).orderBy(F.col("score").desc(), F.col(item_id).asc())
     return (

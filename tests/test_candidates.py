@@ -59,8 +59,11 @@ def test_zero_vector_ranks_by_book_id(spark):
     assert empty == [(1, 10, 0.0), (2, 20, 0.0), (3, 30, 0.0), (4, 40, 0.0)]
 
 
-@pytest.mark.parametrize("item_block_rows,query_block_rows", [(32768, 256), (7, 3), (1, 1)])
-def test_block_sizes_give_same_result(spark, item_block_rows, query_block_rows):
+@pytest.mark.parametrize(
+    "item_block_rows,query_block_rows,broadcast_bytes",
+    [(32768, 256, 1 << 28), (7, 3, 1 << 28), (1, 1, 1 << 28), (7, 3, 0), (5, 100, 0)],
+)
+def test_block_sizes_give_same_result(spark, item_block_rows, query_block_rows, broadcast_bytes):
     rng = np.random.default_rng(7)
     n_items, n_users, k = 40, 9, 3
     # Small integer factors give many exact ties.
@@ -69,7 +72,8 @@ def test_block_sizes_give_same_result(spark, item_block_rows, query_block_rows):
     idf = spark.createDataFrame(items, "book_id bigint, features array<float>")
     udf = spark.createDataFrame(users, "user_idx bigint, features array<float>")
     got = top_n_scores(udf, idf, 12, query_id="user_idx", rank=k,
-                       item_block_rows=item_block_rows, query_block_rows=query_block_rows).collect()
+                       item_block_rows=item_block_rows, query_block_rows=query_block_rows,
+                       broadcast_bytes=broadcast_bytes).collect()
     book_ids = np.array([b for b, _ in items])
     matrix = np.array([f for _, f in items])
     for u, f in users:
