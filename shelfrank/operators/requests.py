@@ -157,7 +157,7 @@ def match_history(history: DataFrame, items: DataFrame) -> DataFrame:
     """History rows whose book is in the catalogue (``items.book_id``)."""
     return history.join(
         items.select(F.col("book_id").alias("item_id")), "item_id", "left_semi"
-    )
+    ).select("request_id", "item_id", "rating")
 
 
 def route_requests(requests: DataFrame, user_vectors: DataFrame) -> DataFrame:
