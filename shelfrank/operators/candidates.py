@@ -85,20 +85,37 @@ def request_vectors(
     items: DataFrame,
     rank: int = DEFAULT_RANK,
 ) -> DataFrame:
-    """Query vector per decoded request: request_id, key, user_idx, route, features."""
+    """Query vector per decoded request: request_id, key, user_idx, route, features.
+
+    One pass over the requests: after the stored-vector lookup they are
+    partitioned by request id once; cold histories are exploded, reduced to
+    one rating per book (last position wins), weighted by the catalogue
+    vectors and summed per request.  Both aggregations group by keys that
+    start with the request id (the key, user id and stored vector depend on
+    it), so they reuse that partitioning and no join back to the requests
+    is needed.  A request without matched books keeps one row and gets zeros.
+    """
     stored = user_vectors.select("user_idx", F.col("features").cast("array<double>").alias("_uv"))
-    routed = requests.join(stored, "user_idx", "left").withColumn(
-        "route", F.when(F.col("_uv").isNotNull(), F.lit(R.ROUTE_WARM)).otherwise(F.lit(R.ROUTE_COLD))
+    meta = ["request_id", "key", "user_idx", "_uv"]
+    routed = requests.join(stored, "user_idx", "left").repartition("request_id")
+    history = F.when(F.col("_uv").isNull(), F.col("history"))
+    rows = routed.select(*meta, F.posexplode_outer(history).alias("_pos", "_h"))
+    per_book = rows.groupBy(*meta, F.col("_h.id").alias("item_id")).agg(
+        F.max_by(F.col("_h.rating"), F.col("_pos")).alias("rating")
     )
-    cold = routed.where(F.col("route") == R.ROUTE_COLD)
-    history = R.history_vector(R.explode_history(cold.select("request_id", "history")))
-    folded = fold_in_vectors(cold, history, items, rank)
-    return routed.join(folded.withColumnRenamed("features", "_fv"), "request_id", "left").select(
+    vectors = items.select(F.col("book_id").alias("item_id"), F.col("features").alias("_v"))
+    weighted = per_book.join(vectors, "item_id", "left")
+    sums = [
+        F.sum(F.col("rating").cast("double") * element(F.col("_v"), d)).alias(f"_d{d}") for d in range(rank)
+    ]
+    folded = weighted.groupBy(*meta).agg(*sums)
+    fold_in = F.array(*[F.coalesce(F.col(f"_d{d}"), F.lit(0.0)) for d in range(rank)])
+    return folded.select(
         "request_id",
         "key",
         "user_idx",
-        "route",
-        F.coalesce(F.col("_uv"), F.col("_fv")).alias("features"),
+        F.when(F.col("_uv").isNotNull(), F.lit(R.ROUTE_WARM)).otherwise(F.lit(R.ROUTE_COLD)).alias("route"),
+        F.coalesce(F.col("_uv"), fold_in).alias("features"),
     )
 
 
