@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import numpy as np
 import pytest
@@ -83,10 +84,12 @@ def test_block_sizes_give_same_result(spark, item_block_rows, query_block_rows,
         assert [r for r, _, _ in mine] == list(range(1, 13))
 
 
-def test_select_candidates_matches_brute_force(spark, sf001):
-    records = spark.read.parquet(f"{sf001}/request_records.parquet")
-    users = spark.read.parquet(f"{sf001}/user_vectors.parquet")
-    items = spark.read.parquet(f"{sf001}/item_vectors.parquet")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_select_candidates_matches_brute_force(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    records = spark.read.parquet(f"{base}/request_records.parquet")
+    users = spark.read.parquet(f"{base}/user_vectors.parquet")
+    items = spark.read.parquet(f"{base}/item_vectors.parquet")
     got = C.select_candidates(R.decode_requests(records), users, items, n=1000, rank=10).collect()
     item_rows = items.collect()
     book_ids = np.array([r["book_id"] for r in item_rows])
