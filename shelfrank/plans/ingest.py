@@ -64,6 +64,18 @@ def quarantine_shelf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
+def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file and reason: quarantined lines and the first and last such line.
+
+    A file whose lines are suddenly all rejected points at a broken producer.
+    """
+    return quarantine_shelf_lines(spark, data_dir).groupBy("src_file", "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+    )
+
+
 def accepted_shelf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, _ = L.ingest(tables.shelf_lines(spark, data_dir))
     return accepted

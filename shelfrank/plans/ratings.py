@@ -75,6 +75,30 @@ def approx_distinct_readers(spark: SparkSession, data_dir: str, rsd: float = 0.0
     )
 
 
+def reader_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reader with valid read rows: volume, distinct books, mean rating, first and
+    last shelving, and whether the stored map and the stored model know them.
+
+    Sizes ALS blocks for heavy-tailed readers and shows who falls back to fold-in.
+    """
+    valid = I.valid_read_rows(tables.shelf_events(spark, data_dir))
+    per_reader = valid.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("item_id").alias("books"),
+        F.avg("rating").alias("mean_rating"),
+        F.min("date_added").alias("first_added"),
+        F.max("date_added").alias("last_added"),
+    )
+    mapped = tables.reader_ids(spark, data_dir).join(
+        tables.user_vectors(spark, data_dir).select("user_idx", F.lit(True).alias("_vec")), "user_idx", "left"
+    ).select("user_id", F.lit(True).alias("_map"), "_vec")
+    return per_reader.join(mapped, "user_id", "left").select(
+        "user_id", "rows", "books", "mean_rating", "first_added", "last_added",
+        F.coalesce("_map", F.lit(False)).alias("mapped"),
+        F.coalesce("_vec", F.lit(False)).alias("has_vector"),
+    )
+
+
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded ratings with a seeded 80/20 hash split."""
     return with_split(encoded_rows(spark, data_dir)).select("user_idx", "item_id", "rating", "split")
@@ -143,3 +167,11 @@ FROM encoded"""
 
 HASH_FOLDS_SQL = f"""WITH {ENCODED_ROWS_CTE}
 SELECT user_idx, item_id, rating, CAST({_BUCKET} % 3 AS INTEGER) AS fold FROM encoded"""
+
+READER_ACTIVITY_SQL = f"""WITH {VALID_READ_ROWS_CTE},
+per_reader AS (SELECT user_id, count(*) AS rows, count(DISTINCT item_id) AS books, avg(rating) AS mean_rating,
+                      min(date_added) AS first_added, max(date_added) AS last_added
+               FROM valid GROUP BY user_id)
+SELECT p.*, r.user_id IS NOT NULL AS mapped, coalesce(u.user_idx IS NOT NULL, false) AS has_vector
+FROM per_reader p LEFT JOIN reader_ids r ON r.user_id = p.user_id
+LEFT JOIN user_vectors u ON u.user_idx = r.user_idx"""

@@ -113,3 +113,15 @@ def test_first_seen_numbering(spark):
 
     got = {r["user_id"]: r["user_idx"] for r in assign_user_ids_first_seen(accepted.where("is_read")).collect()}
     assert got == {"b": 0, "a": 1}
+
+
+def test_quarantine_by_file_matches_reference(spark, sf01):
+    counts = {}
+    for r in spark.read.parquet(f"{sf01}/shelf_lines.parquet").collect():
+        _, reason = ref.classify_line(r["value"])
+        if reason:
+            lines = counts.setdefault((r["src_file"], reason), [])
+            lines.append(r["line_no"])
+    got = {(r["src_file"], r["reason"]): (r["lines"], r["first_line"], r["last_line"])
+           for r in ingest.quarantine_by_file(spark, sf01).collect()}
+    assert got == {k: (len(v), min(v), max(v)) for k, v in counts.items()}

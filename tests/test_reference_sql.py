@@ -25,6 +25,7 @@ CASES = {
     "hot_item_share": (ratings.hot_item_share, ratings.ITEM_SHARE_SQL),
     "split_ratings": (ratings.split_ratings, ratings.HASH_SPLIT_SQL),
     "assign_folds": (ratings.assign_folds, ratings.HASH_FOLDS_SQL),
+    "reader_activity": (ratings.reader_activity, ratings.READER_ACTIVITY_SQL),
     "shelf_validation_summary": (ingest.shelf_validation_summary, ingest.VALIDATION_SUMMARY_SQL),
     "late_shelf_rows": (ingest.late_shelf_rows, ingest.LATE_ROWS_BY_DAY_SQL),
     "predict_ratings_drop": (models.predict_ratings_drop, models.STORED_PREDICTIONS_DROP_SQL),
