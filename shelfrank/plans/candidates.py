@@ -218,7 +218,8 @@ def probe_fold_in_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "book_id", "score")
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views.
+# Equivalent SQL (DuckDB dialect) over the tables registered as views; each
+# statement returns what the job of the same subject returns.
 
 _DOT = "list_inner_product(u.features::DOUBLE[], i.features::DOUBLE[])"
 

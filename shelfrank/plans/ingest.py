@@ -97,7 +97,8 @@ def late_shelf_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.late_rows_by_day(tables.shelf_events(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views.
+# Equivalent SQL (DuckDB dialect) over the tables registered as views; each
+# statement returns what the job of the same subject returns.
 
 _VALID_BOOK_ID = r"""(regexp_matches(book_id, '^[ \t\n\r\f\x0B]*[0-9]{1,10}[ \t\n\r\f\x0B]*$')
     AND TRY_CAST(regexp_extract(book_id, '^[ \t\n\r\f\x0B]*([0-9]{1,10})[ \t\n\r\f\x0B]*$', 1) AS BIGINT) < 2147483648)"""

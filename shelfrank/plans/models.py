@@ -247,7 +247,8 @@ def fold_in_quality_on_planted(spark: SparkSession, data_dir: str, n: int = 100)
     )
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views.
+# Equivalent SQL (DuckDB dialect) over the tables registered as views; each
+# statement returns what the job of the same subject returns.
 
 _DOT = "list_inner_product(u.features::DOUBLE[], i.features::DOUBLE[])"
 

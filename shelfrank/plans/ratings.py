@@ -109,7 +109,7 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fold(encoded_rows(spark, data_dir)).select("user_idx", "item_id", "rating", "fold")
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Equivalent SQL (DuckDB dialect) over the tables registered as views under
 # their own names.  Each states what the job of the same subject returns.
 
 # Valid read rows with their integer book id, as a common table expression.

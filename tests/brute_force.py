@@ -1,5 +1,5 @@
 """Brute-force Python statements of the parsing and scoring rules, used as
-independent references in tests.  They run on the driver over small inputs."""
+independent checks in tests.  They run on the driver over small inputs."""
 
 from __future__ import annotations
 

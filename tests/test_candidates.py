@@ -12,7 +12,7 @@ import pytest
 from shelfrank.operators import candidates as C
 from shelfrank.operators import requests as R
 from shelfrank.operators.topn import top_n_scores
-from tests import reference as ref
+from tests import brute_force as ref
 
 TS = dt.datetime(2024, 6, 1)
 

@@ -1,4 +1,4 @@
-"""Parsing and validation of landed lines against a brute-force reference."""
+"""Parsing and validation of landed lines against a brute-force parser."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 
 from shelfrank.operators import landing as L
 from shelfrank.plans import ingest
-from tests import reference as ref
+from tests import brute_force as ref
 
 # Made-up landed lines covering the dirty shapes the landing files contain.
 LINES = [
@@ -50,7 +50,7 @@ def _same(a, b):
     return a == b
 
 
-def test_parse_matches_reference(spark):
+def test_parse_matches_brute_force(spark):
     got = {r["line_no"]: r.asDict() for r in L.parse_lines(_frame(spark, LINES)).collect()}
     for i, value in enumerate(LINES):
         want = ref.parse_line(value)
@@ -61,7 +61,7 @@ def test_parse_matches_reference(spark):
             assert row["is_read"] == want["is_read"], value
 
 
-def test_classification_matches_reference(spark):
+def test_classification_matches_brute_force(spark):
     classified = L.classify_lines(L.parse_lines(_frame(spark, LINES)))
     got = {r["line_no"]: (r["reason"], r["item_id"]) for r in classified.collect()}
     for i, value in enumerate(LINES):
@@ -80,7 +80,7 @@ def test_accepted_plus_rejected_is_input(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_landed_files_match_reference(spark, data_root, folder):
+def test_landed_files_match_brute_force(spark, data_root, folder):
     path = os.path.join(data_root, folder, "shelf_lines.parquet")
     lines = spark.read.parquet(path).collect()
     got = {(r["src_file"], r["line_no"]): r["reason"] for r in L.classify_lines(
@@ -115,7 +115,7 @@ def test_first_seen_numbering(spark):
     assert got == {"b": 0, "a": 1}
 
 
-def test_quarantine_by_file_matches_reference(spark, sf01):
+def test_quarantine_by_file_matches_brute_force(spark, sf01):
     counts = {}
     for r in spark.read.parquet(f"{sf01}/shelf_lines.parquet").collect():
         _, reason = ref.classify_line(r["value"])

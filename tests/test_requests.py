@@ -1,4 +1,4 @@
-"""Request decoding, rejects and routing against a brute-force reference."""
+"""Request decoding, rejects and routing against a brute-force decoder."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators import requests as R
-from tests import reference as ref
+from tests import brute_force as ref
 
 TS = dt.datetime(2024, 6, 1, 10, 30)
 
@@ -44,7 +44,7 @@ def _records(spark):
     )
 
 
-def test_decode_and_reject_match_reference(spark):
+def test_decode_and_reject_match_brute_force(spark):
     records = _records(spark)
     decoded = {r["request_id"]: r for r in R.decode_requests(records).collect()}
     rejected = {r["request_id"]: r["reason"] for r in R.reject_requests(records).collect()}
@@ -67,7 +67,7 @@ def test_decode_and_reject_match_reference(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_request_topic_matches_reference(spark, data_root, folder):
+def test_request_topic_matches_brute_force(spark, data_root, folder):
     records = spark.read.parquet(os.path.join(data_root, folder, "request_records.parquet"))
     decoded = {r["request_id"]: r for r in R.decode_requests(records).collect()}
     rejected = {r["request_id"]: r["reason"] for r in R.reject_requests(records).collect()}

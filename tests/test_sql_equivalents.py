@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement returns the same rows as DuckDB."""
+"""Each job with an equivalent SQL statement returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -76,7 +76,7 @@ def _rows(df: pd.DataFrame) -> list:
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_equivalent_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     path = os.path.join(data_root, folder)
     mine = job(spark, path).toPandas()
