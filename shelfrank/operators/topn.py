@@ -7,8 +7,8 @@ computed block by block on the executors and pruned to the best ``n`` per
 query inside the task:
 
 1. Books are hashed into ``B`` item blocks of about ``item_block_rows`` rows;
-   queries into blocks of about ``query_block_rows`` rows.  Both sizes are
-   fixed, so no group grows with the data.
+   queries into blocks of at most a few thousand rows (``query_block_rows_for``).
+   Both sizes are bounded, so no group grows with the data.
 2. Each query block is paired with every item block by an equi-join on the
    item-block number.  The item blocks are broadcast only when the whole
    catalogue, whose row count is measured first, fits ``broadcast_bytes``;
@@ -38,7 +38,10 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_ITEM_BLOCK_ROWS = 32768
-DEFAULT_QUERY_BLOCK_ROWS = 256
+# Query blocks: about four per task, at least 64 queries, and small enough that
+# the in-task merge state (n candidates per query) stays near 64 MB.
+MIN_QUERY_BLOCK_ROWS = 64
+MERGE_BUDGET_BYTES = 64 * 1024 * 1024
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # Bytes per catalogue row in a broadcast block: id, array header, float factors.
 _ROW_OVERHEAD_BYTES = 48
@@ -162,6 +165,20 @@ def _score_pairs(n: int, rank: int, carry: list[str], out_schema: pa.Schema, sin
     return run
 
 
+def query_block_rows_for(n_queries: int, n: int, rank: int, tasks: int) -> int:
+    """Queries per block.
+
+    Every query block receives every item block, so the catalogue crosses
+    into Python once per query block: larger blocks mean less transfer,
+    bounded by the memory of the per-block candidate merge and by the need
+    for several blocks per task to even out the load.
+    """
+    per_query = n * 16 + rank * 8 + 64
+    cap = max(MIN_QUERY_BLOCK_ROWS, MERGE_BUDGET_BYTES // per_query)
+    target = math.ceil(n_queries / (4 * max(1, tasks)))
+    return max(MIN_QUERY_BLOCK_ROWS, min(cap, target))
+
+
 def top_n_scores(
     queries: DataFrame,
     items: DataFrame,
@@ -173,7 +190,7 @@ def top_n_scores(
     item_id: str = "book_id",
     item_features: str = "features",
     item_block_rows: int = DEFAULT_ITEM_BLOCK_ROWS,
-    query_block_rows: int = DEFAULT_QUERY_BLOCK_ROWS,
+    query_block_rows: int | None = None,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     n_items: int | None = None,
     n_queries: int | None = None,
@@ -213,6 +230,9 @@ def top_n_scores(
     if n_items == 0 or n_queries == 0 or n <= 0:
         return spark.createDataFrame([], out_struct).select(*final_cols)
 
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    if query_block_rows is None:
+        query_block_rows = query_block_rows_for(n_queries, min(n, n_items), rank, shuffle_partitions)
     n_item_blocks = max(1, math.ceil(n_items / item_block_rows))
     n_query_blocks = max(1, math.ceil(n_queries / query_block_rows))
 
@@ -232,7 +252,7 @@ def top_n_scores(
     # The blocks are small on the wire but carry all the compute, so their
     # partition count is fixed here: adaptive execution would otherwise merge
     # them into a few tasks by byte size.
-    tasks = max(1, min(n_query_blocks, int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
+    tasks = max(1, min(n_query_blocks, shuffle_partitions))
     query_blocks = (
         queries.select(
             F.pmod(F.xxhash64(F.col(query_id)), F.lit(n_query_blocks)).cast("int").alias("_qb"),
