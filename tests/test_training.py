@@ -82,3 +82,34 @@ def test_stored_vectors_as_model(spark, scratch):
     pred = {r["item_id"]: r["prediction"] for r in model.transform(
         spark.createDataFrame([(1, 10), (1, 20)], "user_idx int, item_id int")).collect()}
     assert pred == {10: 0.0, 20: -0.03125}
+
+
+def test_recommend_with_model_matches_exact_scores(spark, scratch):
+    from shelfrank.operators.training import recommend_with_model
+    from shelfrank.operators.topn import top_n_scores
+
+    users = spark.createDataFrame([(1, [0.5, -0.25]), (2, [1.0, 1.0])], "id bigint, features array<float>")
+    items = spark.createDataFrame([(10, [1.0, 2.0]), (20, [0.0, 0.125]), (30, [-1.0, 0.5])], "id bigint, features array<float>")
+    write_factor_model(spark, users, items, f"{scratch}/m", rank=2)
+    model = load_model(f"{scratch}/m")
+    asked = spark.createDataFrame([(1,), (2,), (3,)], "user_idx bigint")
+    got = sorted(tuple(r) for r in recommend_with_model(model, asked, 2).collect())
+    exact = top_n_scores(users.withColumnRenamed("id", "user_idx"), items.withColumnRenamed("id", "book_id"), 2,
+                         query_id="user_idx", rank=2).collect()
+    want = sorted((r["user_idx"], r["rank"], r["book_id"], r["score"]) for r in exact)
+    assert got == want
+
+
+def test_read_interaction_json(spark, scratch):
+    from shelfrank.sources.interactions import read_interaction_json
+
+    path = f"{scratch}/log"
+    # Made-up log lines: quoted and bare book ids, a missing is_read, an extra field.
+    lines = [
+        '{"user_id": "u-a", "book_id": "10", "is_read": true, "rating": 4, "extra": 1}',
+        '{"user_id": "u-b", "book_id": 20, "is_read": false, "rating": 0}',
+        '{"user_id": "u-c", "book_id": "030", "rating": 5}',
+    ]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
+    rows = sorted(tuple(r) for r in read_interaction_json(spark, path).collect())
+    assert rows == [("u-a", "10", True, 4.0), ("u-b", "20", False, 0.0), ("u-c", "030", None, 5.0)]
