@@ -16,17 +16,15 @@ from pyspark.sql import functions as F
 from shelfrank.config import DEFAULT_N_CANDIDATES, DEFAULT_RANK
 from shelfrank.functions.vectors import element, zeros
 from shelfrank.operators import requests as R
+from shelfrank.operators.skew import join_catalogue
 from shelfrank.operators.topn import DEFAULT_BROADCAST_BYTES, top_n_scores
 from shelfrank.session import ensure_checkpoint_dir
 
 _ROW_BYTES = 48
 
 
-def catalogue_side(items: DataFrame, n_items: int, rank: int, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """The catalogue as a join side: broadcast when its measured size fits."""
-    if n_items * (rank * 4 + _ROW_BYTES) <= broadcast_bytes:
-        return F.broadcast(items)
-    return items
+def catalogue_fits(n_items: int, rank: int, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    return n_items * (rank * 4 + _ROW_BYTES) <= broadcast_bytes
 
 
 def weighted_sum_vectors(
@@ -34,16 +32,17 @@ def weighted_sum_vectors(
     items: DataFrame,
     key: str,
     rank: int,
-    item_key: str = "item_id",
+    broadcast: bool = True,
     weight: str = "rating",
 ) -> DataFrame:
-    """``key, features``: the sum over rows of weight x the book's vector, in doubles.
+    """``key, features``: the sum over (key, item_id, weight) rows of weight x the
+    book's vector, in doubles.
 
     Rows whose book is not in ``items`` contribute nothing.  The aggregate is
     a plain per-key sum, so it is pre-aggregated before the shuffle.
     """
-    joined = weights.join(
-        items.select(F.col("book_id").alias(item_key), F.col("features").alias("_v")), item_key, "inner"
+    joined = join_catalogue(
+        weights, items.select(F.col("book_id").alias("item_id"), F.col("features").alias("_v")), key, broadcast
     )
     parts = [F.sum(F.col(weight).cast("double") * element(F.col("_v"), d)).alias(f"_d{d}") for d in range(rank)]
     summed = joined.groupBy(key).agg(*parts)
@@ -56,12 +55,13 @@ def fold_in_vectors(
     items: DataFrame,
     rank: int = DEFAULT_RANK,
     key: str = "request_id",
+    broadcast: bool = True,
 ) -> DataFrame:
     """One vector per cold row of ``cold`` (keyed by ``key``); zeros when nothing matches.
 
     ``history`` holds one (key, item_id, rating) row per distinct book.
     """
-    sums = weighted_sum_vectors(history, items, key, rank)
+    sums = weighted_sum_vectors(history, items, key, rank, broadcast)
     return cold.select(key).join(sums, key, "left").select(
         key, F.coalesce(F.col("features"), zeros(rank)).alias("features")
     )
@@ -84,6 +84,7 @@ def request_vectors(
     user_vectors: DataFrame,
     items: DataFrame,
     rank: int = DEFAULT_RANK,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Query vector per decoded request: request_id, key, user_idx, route, features.
 
@@ -104,7 +105,7 @@ def request_vectors(
         F.max_by(F.col("_h.rating"), F.col("_pos")).alias("rating")
     )
     vectors = items.select(F.col("book_id").alias("item_id"), F.col("features").alias("_v"))
-    weighted = per_book.join(vectors, "item_id", "left")
+    weighted = join_catalogue(per_book, vectors, "request_id", broadcast, how="left")
     sums = [
         F.sum(F.col("rating").cast("double") * element(F.col("_v"), d)).alias(f"_d{d}") for d in range(rank)
     ]
@@ -139,9 +140,9 @@ def select_candidates(
     """
     if n_items is None:
         n_items = items.count()
-    side = catalogue_side(items, n_items, rank)
     ensure_checkpoint_dir(requests.sparkSession)
-    vectors = request_vectors(requests, user_vectors, side, rank).checkpoint(eager=True)
+    broadcast = catalogue_fits(n_items, rank, topn_options.get("broadcast_bytes", DEFAULT_BROADCAST_BYTES))
+    vectors = request_vectors(requests, user_vectors, items, rank, broadcast).checkpoint(eager=True)
     if n_queries is None:
         n_queries = vectors.count()
     return top_n_scores(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfrank.config import DEFAULT_RANK, DEFAULT_SEED, N_FOLDS, TRAIN_PERCENT
 from shelfrank.functions.ids import fold_of, seeded_bucket, split_label
 from shelfrank.functions.vectors import dot
+from shelfrank.operators.skew import join_catalogue
 
 
 def predict_from_vectors(
@@ -22,20 +23,18 @@ def predict_from_vectors(
     item_vectors: DataFrame,
     cold_start: str = "drop",
     rank: int = DEFAULT_RANK,
-    item_side: DataFrame | None = None,
+    broadcast_items: bool = True,
 ) -> DataFrame:
     """Add ``prediction`` = user vector . item vector to (user_idx, item_id, rating) rows.
 
     ``cold_start='drop'`` removes rows whose user or book has no vector;
-    ``'nan'`` keeps them with NaN.  ``item_side`` may be a size-checked
-    broadcast of ``item_vectors``.
+    ``'nan'`` keeps them with NaN.  ``broadcast_items`` says the catalogue's
+    counted size fits a broadcast; otherwise hot books are salted.
     """
     how = "inner" if cold_start == "drop" else "left"
     users = user_vectors.select(F.col("user_idx").cast("int").alias("user_idx"), F.col("features").alias("_u"))
-    items = (item_side if item_side is not None else item_vectors).select(
-        F.col("book_id").cast("int").alias("item_id"), F.col("features").alias("_i")
-    )
-    joined = ratings.join(users, "user_idx", how).join(items, "item_id", how)
+    items = item_vectors.select(F.col("book_id").cast("int").alias("item_id"), F.col("features").alias("_i"))
+    joined = join_catalogue(ratings.join(users, "user_idx", how), items, "user_idx", broadcast_items, how)
     prediction = dot(F.col("_u"), F.col("_i"), rank)
     if cold_start != "drop":
         prediction = F.coalesce(prediction, F.lit(float("nan")))

@@ -22,12 +22,12 @@ K = DEFAULT_RANK
 
 def _request_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     items = tables.item_vectors(spark, data_dir)
-    n_items = items.count()
     return C.request_vectors(
         R.decode_requests(tables.request_records(spark, data_dir)),
         tables.user_vectors(spark, data_dir),
-        C.catalogue_side(items, n_items, K),
+        items,
         K,
+        C.catalogue_fits(items.count(), K),
     )
 
 
@@ -153,7 +153,9 @@ def recommend_unfactored_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     items = tables.item_vectors(spark, data_dir)
     n_items = items.count()
-    vectors = C.fold_in_vectors(readers.select("user_idx"), history, C.catalogue_side(items, n_items, K), K, key="user_idx")
+    vectors = C.fold_in_vectors(
+        readers.select("user_idx"), history, items, K, key="user_idx", broadcast=C.catalogue_fits(n_items, K)
+    )
     return top_n_scores(vectors, items, N, query_id="user_idx", rank=K, n_items=n_items).select(
         "user_idx", "rank", "book_id", "score"
     )

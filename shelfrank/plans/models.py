@@ -34,14 +34,13 @@ K = DEFAULT_RANK
 
 def _stored_predictions(spark: SparkSession, data_dir: str, cold_start: str, ratings: DataFrame | None = None) -> DataFrame:
     items = tables.item_vectors(spark, data_dir)
-    side = C.catalogue_side(items, items.count(), K)
     return predict_from_vectors(
         ratings if ratings is not None else encode_ratings(spark, data_dir),
         tables.user_vectors(spark, data_dir),
         items,
         cold_start=cold_start,
         rank=K,
-        item_side=side,
+        broadcast_items=C.catalogue_fits(items.count(), K),
     )
 
 
@@ -215,7 +214,7 @@ def fold_in_quality_on_planted(spark: SparkSession, data_dir: str, n: int = 100)
     """
     items = tables.item_vectors(spark, data_dir)
     n_items = items.count()
-    side = C.catalogue_side(items, n_items, K)
+    fits = C.catalogue_fits(n_items, K)
     readers = tables.reader_ids(spark, data_dir).join(
         tables.user_vectors(spark, data_dir).select("user_idx"), "user_idx", "left_semi"
     )
@@ -223,8 +222,8 @@ def fold_in_quality_on_planted(spark: SparkSession, data_dir: str, n: int = 100)
     history = rows.groupBy("user_idx", "item_id").agg(
         F.max_by("rating", F.struct("date_updated", "rating")).alias("rating")
     )
-    matched = history.join(side.select(F.col("book_id").alias("item_id")), "item_id", "left_semi")
-    folded = C.fold_in_vectors(readers.select("user_idx"), matched, side, K, key="user_idx")
+    matched = history.join(items.select(F.col("book_id").alias("item_id")), "item_id", "left_semi")
+    folded = C.fold_in_vectors(readers.select("user_idx"), matched, items, K, key="user_idx", broadcast=fits)
     planted = top_n_scores(
         tables.user_vectors(spark, data_dir).join(readers, "user_idx", "left_semi").select("user_idx", "features"),
         items, n, query_id="user_idx", rank=K, n_items=n_items,

@@ -136,3 +136,27 @@ def test_fold_in_scores_cover_every_pair(spark):
     scores = {(r["request_id"], r["book_id"]): r["score"] for r in C.fold_in_scores(vectors, items, rank=2).collect()}
     assert len(scores) == 8
     assert scores[("a", 30)] == 5.0 and scores[("b", 40)] == 0.0
+
+
+def test_salted_catalogue_path_gives_same_candidates(spark, sf001):
+    records = spark.read.parquet(f"{sf001}/request_records.parquet")
+    users = spark.read.parquet(f"{sf001}/user_vectors.parquet")
+    items = spark.read.parquet(f"{sf001}/item_vectors.parquet")
+    decoded = R.decode_requests(records)
+    broadcast = C.select_candidates(decoded, users, items, n=20, rank=10)
+    salted = C.select_candidates(decoded, users, items, n=20, rank=10, broadcast_bytes=0)
+    assert sorted(tuple(r) for r in salted.collect()) == sorted(tuple(r) for r in broadcast.collect())
+
+
+def test_salted_join_spreads_hot_keys(spark):
+    from shelfrank.operators.skew import hot_keys, salted_join
+
+    # Made-up rows: key 1 holds 90 % of them.
+    rows = spark.createDataFrame([(i, 1 if i % 10 else i) for i in range(1000)], "rid long, k long")
+    dim = spark.createDataFrame([(k, f"v{k}") for k in range(0, 1000, 10)] + [(1, "hot")], "k long, v string")
+    assert [r["k"] for r in hot_keys(rows, "k", 0.05).collect()] == [1]
+    joined = salted_join(rows, dim, "k", "rid", salts=8)
+    plain = rows.join(dim, "k")
+    assert sorted(tuple(r) for r in joined.select("rid", "k", "v").collect()) == sorted(
+        tuple(r) for r in plain.select("rid", "k", "v").collect()
+    )

@@ -113,3 +113,16 @@ def test_read_interaction_json(spark, scratch):
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(path)
     rows = sorted(tuple(r) for r in read_interaction_json(spark, path).collect())
     assert rows == [("u-a", "10", True, 4.0), ("u-b", "20", False, 0.0), ("u-c", "030", None, 5.0)]
+
+
+def test_predictions_same_with_salted_catalogue(spark, sf001):
+    from shelfrank.plans.ratings import encode_ratings
+
+    users = spark.read.parquet(f"{sf001}/user_vectors.parquet")
+    items = spark.read.parquet(f"{sf001}/item_vectors.parquet")
+    ratings = encode_ratings(spark, sf001)
+    for strategy in ("drop", "nan"):
+        a = predict_from_vectors(ratings, users, items, strategy, broadcast_items=True)
+        b = predict_from_vectors(ratings, users, items, strategy, broadcast_items=False)
+        norm = lambda df: sorted((r["user_idx"], r["item_id"], r["rating"], str(r["prediction"])) for r in df.collect())
+        assert norm(a) == norm(b)
