@@ -12,7 +12,6 @@ from shelfrank.operators import requests as R
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.topn import top_n_scores
 from shelfrank.plans.ratings import VALID_READ_ROWS_CTE
-from shelfrank.functions.vectors import dot
 from shelfrank.session import ensure_checkpoint_dir, fresh_work_dir
 from shelfrank.sources import tables
 
