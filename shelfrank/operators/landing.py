@@ -90,3 +90,27 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed lines into (accepted interactions, quarantined lines)."""
     classified = classify_lines(parse_lines(lines))
     return accepted(classified), rejected(classified)
+
+
+# Outcome partitions of an ingestion write: one dataset, two tables.
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
+
+
+def outcome_rows(classified: DataFrame) -> DataFrame:
+    """Classified lines with the columns of both tables and an ``outcome`` column.
+
+    Written with ``partitionBy("outcome")``, one pass produces the
+    interactions table (``outcome=accepted``) and the quarantine
+    (``outcome=quarantined``); Parquet column pruning reads each back with
+    only its own columns.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
+    return classified.select(
+        "src_file", "line_no", "user_id", "book_id", "item_id", "is_read", "rating", "reason", "value",
+        outcome.alias("outcome"),
+    )
+
+
+def outcome_path(root: str, outcome: str) -> str:
+    return f"{root.rstrip('/')}/outcome={outcome}"

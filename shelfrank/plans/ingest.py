@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,39 +22,39 @@ def parse_shelf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.parse_lines(tables.shelf_lines(spark, data_dir)).select(*L.PARSED_COLUMNS)
 
 
-def write_ingest(lines: DataFrame, interactions_path: str, quarantine_path: str) -> tuple[int, int]:
-    """Classify landed lines once, write accepted rows and the quarantine, check the balance.
+def write_ingest(lines: DataFrame, root: str) -> tuple[int, int]:
+    """Parse and classify landed lines once and write both outcomes under ``root``.
 
-    Returns (accepted, quarantined) counts.  The classified lines are
-    persisted so that parsing runs once for both outputs.
+    ``<root>/outcome=accepted`` is the interactions table and
+    ``<root>/outcome=quarantined`` the quarantine.  The written row counts
+    must add up to the input's, otherwise the run fails.
+    Returns (accepted, quarantined) counts.
     """
-    classified = L.classify_lines(L.parse_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        L.accepted(classified).write.mode("overwrite").parquet(interactions_path)
-        L.rejected(classified).write.mode("overwrite").parquet(quarantine_path)
-        totals = classified.agg(
-            F.count(F.lit(1)).alias("total"),
-            F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-        ).first()
-    finally:
-        classified.unpersist()
-    n_accepted = int(totals["accepted"])
-    n_rejected = int(totals["total"]) - n_accepted
     spark = lines.sparkSession
-    written = (
-        spark.read.schema(INTERACTIONS).parquet(interactions_path).count(),
-        spark.read.schema(QUARANTINE).parquet(quarantine_path).count(),
-    )
-    if written != (n_accepted, n_rejected):
-        raise IngestBalanceError(f"expected {n_accepted}+{n_rejected} rows, wrote {written}")
+    L.outcome_rows(L.classify_lines(L.parse_lines(lines))).write.mode("overwrite").partitionBy("outcome").parquet(root)
+    n_accepted = read_accepted(spark, root).count()
+    n_rejected = read_quarantine(spark, root).count()
+    n_input = lines.count()
+    if n_accepted + n_rejected != n_input:
+        raise IngestBalanceError(f"{n_accepted} accepted + {n_rejected} quarantined != {n_input} landed lines")
     return n_accepted, n_rejected
 
 
+def read_accepted(spark: SparkSession, root: str) -> DataFrame:
+    """The interactions table written by ``write_ingest``."""
+    return spark.read.schema(INTERACTIONS).parquet(L.outcome_path(root, L.ACCEPTED))
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine written by ``write_ingest``."""
+    return spark.read.schema(QUARANTINE).parquet(L.outcome_path(root, L.QUARANTINED))
+
+
 def ingest_shelf_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load landed lines into the interactions table (and the quarantine); return the table."""
     work = work_dir or fresh_work_dir(spark, "ingest")
-    write_ingest(tables.shelf_lines(spark, data_dir), f"{work}/interactions", f"{work}/quarantine")
-    return spark.read.schema(INTERACTIONS).parquet(f"{work}/interactions")
+    write_ingest(tables.shelf_lines(spark, data_dir), work)
+    return read_accepted(spark, work)
 
 
 def quarantine_shelf_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,12 +180,11 @@ def nightly_retrain(spark: SparkSession, data_dir: str, work_dir: str | None = N
     The model directory is replaced only after the fit succeeds; the extended
     map is written beside it.  Returns the saved factor ids.
     """
-    from shelfrank.plans.ingest import write_ingest
-    from shelfrank.sources.schemas import INTERACTIONS
+    from shelfrank.plans.ingest import read_accepted, write_ingest
 
     work = work_dir or fresh_work_dir(spark, "nightly")
-    write_ingest(tables.shelf_lines(spark, data_dir), f"{work}/interactions", f"{work}/quarantine")
-    landed = spark.read.schema(INTERACTIONS).parquet(f"{work}/interactions")
+    write_ingest(tables.shelf_lines(spark, data_dir), f"{work}/landed")
+    landed = read_accepted(spark, f"{work}/landed")
     events = tables.shelf_events(spark, data_dir)
     new_readers = events.select("user_id").unionByName(landed.select("user_id"))
     user_map = U.extend_user_map(tables.reader_ids(spark, data_dir), new_readers)

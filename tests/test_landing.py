@@ -92,10 +92,14 @@ def test_landed_files_match_brute_force(spark, data_root, folder):
 
 def test_ingest_writes_both_outputs(spark, sf001, scratch):
     accepted = ingest.ingest_shelf_lines(spark, sf001, work_dir=scratch)
-    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    quarantine = ingest.read_quarantine(spark, scratch)
     total = spark.read.parquet(f"{sf001}/shelf_lines.parquet").count()
     assert accepted.count() + quarantine.count() == total
     assert accepted.where("is_read and item_id is null").count() == 0
+    assert quarantine.where("reason is null").count() == 0
+    assert sorted(tuple(r) for r in quarantine.collect()) == sorted(
+        tuple(r) for r in ingest.quarantine_shelf_lines(spark, sf001).collect()
+    )
 
 
 def test_first_seen_numbering(spark):
