@@ -12,6 +12,7 @@ from shelfrank.operators import requests as R
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.topn import top_n_scores
 from shelfrank.plans.ratings import VALID_READ_ROWS_CTE
+from shelfrank.plans.requests import DECODED_RECORDS_CTE
 from shelfrank.session import ensure_checkpoint_dir, fresh_work_dir
 from shelfrank.sources import tables
 
@@ -268,3 +269,50 @@ s AS (SELECT r.user_idx, i.book_id, {_FOLD_SCORE} AS score
 SELECT user_idx, CAST(rank AS INTEGER) AS rank, book_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY user_idx ORDER BY score DESC, book_id) AS rank FROM s)
 WHERE rank <= 1000"""
+
+_FOLD_IN_SUMS = ", ".join(f"sum(h.rating * i.features[{d + 1}]::DOUBLE) AS p{d}" for d in range(10))
+_FOLD_IN_ARRAY = "[" + ", ".join(f"coalesce(f.p{d}, 0.0)" for d in range(10)) + "]"
+
+# Query vector of every decoded request: the stored vector (warm) or the fold-in sum (cold).
+REQUEST_VECTORS_CTE = DECODED_RECORDS_CTE + f""",
+fold AS (SELECT h.request_id, {_FOLD_IN_SUMS}
+         FROM history_vec h JOIN item_vectors i ON i.book_id = h.item_id GROUP BY h.request_id),
+qvec AS (SELECT r.request_id, r.key, r.user_idx, r.route,
+                CASE WHEN r.route = 'warm'
+                     THEN (SELECT u.features::DOUBLE[] FROM user_vectors u WHERE u.user_idx = r.user_idx)
+                     ELSE {_FOLD_IN_ARRAY} END AS features
+         FROM routed r LEFT JOIN fold f ON f.request_id = r.request_id),
+ranked AS (SELECT q.request_id, q.key, q.user_idx, q.route, i.book_id,
+                  list_inner_product(q.features, i.features::DOUBLE[]) AS score,
+                  row_number() OVER (PARTITION BY q.request_id
+                                     ORDER BY list_inner_product(q.features, i.features::DOUBLE[]) DESC, i.book_id) AS rank
+           FROM qvec q CROSS JOIN item_vectors i),
+top AS (SELECT request_id, key, user_idx, route, CAST(rank AS INTEGER) AS rank, book_id, score FROM ranked WHERE rank <= 1000)"""
+
+COLD_VECTORS_SQL = f"WITH {REQUEST_VECTORS_CTE} SELECT request_id, features FROM qvec WHERE route = 'cold'"
+
+COLD_SCORES_SQL = f"""WITH {REQUEST_VECTORS_CTE}
+SELECT q.request_id, i.book_id, list_inner_product(q.features, i.features::DOUBLE[]) AS score
+FROM qvec q CROSS JOIN item_vectors i WHERE q.route = 'cold'"""
+
+COLD_TOP_BOOKS_SQL = f"WITH {REQUEST_VECTORS_CTE} SELECT request_id, rank, book_id, score FROM top WHERE route = 'cold'"
+
+WARM_TOP_BOOKS_SQL = f"WITH {REQUEST_VECTORS_CTE} SELECT request_id, rank, book_id, score FROM top WHERE route = 'warm'"
+
+REQUEST_TOP_BOOKS_SQL = f"WITH {REQUEST_VECTORS_CTE} SELECT * FROM top"
+
+REQUEST_BOOK_LISTS_SQL = f"""WITH {REQUEST_VECTORS_CTE}
+SELECT request_id, key, route, list(book_id ORDER BY rank) AS book_ids FROM top GROUP BY request_id, key, route"""
+
+BOOK_REACH_SQL = f"""WITH {REQUEST_VECTORS_CTE},
+reach AS (SELECT book_id, route, count(*) AS requests, min(rank) AS best_rank FROM top GROUP BY book_id, route)
+SELECT i.book_id, g.route, coalesce(r.requests, 0) AS requests, r.best_rank
+FROM item_vectors i CROSS JOIN (VALUES ('warm'), ('cold')) g(route)
+LEFT JOIN reach r ON r.book_id = i.book_id AND r.route = g.route"""
+
+REQUESTED_USER_TOP_BOOKS_SQL = f"""WITH {DECODED_RECORDS_CTE}
+SELECT user_idx, CAST(rank AS INTEGER) AS rank, book_id, score FROM (
+  SELECT u.user_idx, i.book_id, {_DOT} AS score,
+         row_number() OVER (PARTITION BY u.user_idx ORDER BY {_DOT} DESC, i.book_id) AS rank
+  FROM user_vectors u CROSS JOIN item_vectors i
+  WHERE u.user_idx IN (SELECT user_idx FROM valid)) WHERE rank <= 1000"""

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from shelfrank.plans import candidates, ingest, models, ratings
+from shelfrank.plans import candidates, ingest, models, ratings, requests
 
 TABLES = ["shelf_events", "shelf_lines", "reader_ids", "user_vectors", "item_vectors", "request_records"]
 
@@ -44,6 +44,29 @@ CASES = {
     "item_factor_long": (candidates.item_factor_long, candidates.ITEM_MATRIX_LONG_SQL),
     "probe_history": (candidates.probe_history, candidates.PROBE_HISTORY_SQL),
     "probe_fold_in_trial": (candidates.probe_fold_in_trial, candidates.PROBE_RANKING_SQL),
+    "dedupe_request_records": (requests.dedupe_request_records, requests.DISTINCT_RECORDS_SQL),
+    "decode_request_keys": (requests.decode_request_keys, requests.RECORD_KEYS_SQL),
+    "decode_requests": (requests.decode_requests, requests.DECODED_REQUESTS_SQL),
+    "reject_requests": (requests.reject_requests, requests.REJECTED_RECORDS_SQL),
+    "request_rejects_summary": (requests.request_rejects_summary, requests.REJECTS_BY_HOUR_SQL),
+    "explode_history": (requests.explode_history, requests.HISTORY_ROWS_SQL),
+    "history_vector": (requests.history_vector, requests.HISTORY_VECTOR_SQL),
+    "match_history": (requests.match_history, requests.MATCHED_HISTORY_SQL),
+    "route_requests": (requests.route_requests, requests.ROUTED_REQUESTS_SQL),
+    "unknown_history_items": (requests.unknown_history_items, requests.UNKNOWN_HISTORY_BOOKS_SQL),
+    "request_route_summary": (requests.request_route_summary, requests.ROUTE_SUMMARY_SQL),
+    "fold_in_vectors": (candidates.fold_in_vectors, candidates.COLD_VECTORS_SQL),
+    "candidate_item_reach": (candidates.candidate_item_reach, candidates.BOOK_REACH_SQL),
+}
+
+# Jobs whose output is (requests x 1,000) rows: compared on the smallest tables.
+LARGE_CASES = {
+    "fold_in_scores": (candidates.fold_in_scores, candidates.COLD_SCORES_SQL),
+    "cold_candidates": (candidates.cold_candidates, candidates.COLD_TOP_BOOKS_SQL),
+    "warm_candidates": (candidates.warm_candidates, candidates.WARM_TOP_BOOKS_SQL),
+    "select_candidates": (candidates.select_candidates, candidates.REQUEST_TOP_BOOKS_SQL),
+    "candidate_id_lists": (candidates.candidate_id_lists, candidates.REQUEST_BOOK_LISTS_SQL),
+    "recommend_user_subset": (candidates.recommend_user_subset, candidates.REQUESTED_USER_TOP_BOOKS_SQL),
 }
 
 
@@ -56,10 +79,16 @@ def _duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else round(v, 6)
     if hasattr(v, "tolist") and not isinstance(v, str):
         v = v.tolist()
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if v is None or v is pd.NaT:
@@ -74,14 +103,21 @@ def _rows(df: pd.DataFrame) -> list:
     return sorted((tuple(_norm(x) for x in rec) for rec in df.itertuples(index=False)), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_equivalent_sql(spark, data_root, folder, name):
-    job, sql = CASES[name]
-    path = os.path.join(data_root, folder)
+def _check(spark, path, job, sql):
     mine = job(spark, path).toPandas()
     theirs = _duck(path, sql)
     assert list(mine.columns) == list(theirs.columns)
     a, b = _rows(mine), _rows(theirs)
     assert len(a) == len(b)
     assert a == b
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_equivalent_sql(spark, data_root, folder, name):
+    _check(spark, os.path.join(data_root, folder), *CASES[name])
+
+
+@pytest.mark.parametrize("name", sorted(LARGE_CASES))
+def test_large_output_matches_equivalent_sql(spark, data_root, name):
+    _check(spark, os.path.join(data_root, "sf0.001"), *LARGE_CASES[name])
