@@ -117,3 +117,53 @@ LATE_ROWS_BY_DAY_SQL = """SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS i
   max((epoch_us(ingested_at) - epoch_us(date_updated)) / 3600000000.0)
     FILTER (WHERE epoch_us(ingested_at) - epoch_us(date_updated) > 86400000000) AS max_delay_hours
 FROM shelf_events GROUP BY 1"""
+
+# Landed lines: one leading byte-order mark and surrounding ASCII white space
+# removed, then parsed only when the rest is exactly one JSON object.
+LANDED_LINES_CTE = r"""
+stripped AS (
+  SELECT src_file, line_no, value,
+         regexp_replace(CASE WHEN starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END,
+                        '^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$', '', 'g') AS text
+  FROM shelf_lines),
+objects AS (
+  SELECT *, CASE WHEN json_valid(text) AND json_type(text::JSON) = 'OBJECT' THEN text::JSON END AS j FROM stripped),
+parsed AS (
+  SELECT src_file, line_no, value, j IS NOT NULL AS ok,
+         CASE WHEN json_type(j, '$.user_id') = 'VARCHAR' THEN json_extract_string(j, '$.user_id') END AS user_id,
+         CASE WHEN json_type(j, '$.book_id') IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN json_extract_string(j, '$.book_id')
+              WHEN json_type(j, '$.book_id') = 'DOUBLE' THEN CAST(json_extract(j, '$.book_id') AS VARCHAR) END AS book_id,
+         CASE WHEN json_type(j, '$.review_id') = 'VARCHAR' THEN json_extract_string(j, '$.review_id') END AS review_id,
+         CASE WHEN j IS NOT NULL THEN coalesce(json_type(j, '$.is_read') = 'BOOLEAN'
+                                               AND json_extract_string(j, '$.is_read') = 'true', false) END AS is_read,
+         CASE WHEN json_type(j, '$.rating') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(json_extract_string(j, '$.rating') AS DOUBLE) END AS rating
+  FROM objects),
+classified AS (
+  SELECT *,
+         CASE WHEN is_read THEN CAST(TRY_CAST(regexp_extract(book_id, '^[ \t\n\r\f\x0B]*([0-9]{1,10})[ \t\n\r\f\x0B]*$', 1) AS BIGINT) AS INTEGER) END AS item_id,
+         CASE WHEN NOT ok THEN 'not_json_object'
+              WHEN user_id IS NULL THEN 'missing_user_id'
+              WHEN is_read AND NOT coalesce(regexp_matches(book_id, '^[ \t\n\r\f\x0B]*[0-9]{1,10}[ \t\n\r\f\x0B]*$')
+                   AND TRY_CAST(regexp_extract(book_id, '^[ \t\n\r\f\x0B]*([0-9]{1,10})[ \t\n\r\f\x0B]*$', 1) AS BIGINT) < 2147483648, false)
+                   THEN 'bad_book_id'
+              WHEN is_read AND rating IS NULL THEN 'missing_rating' END AS reason
+  FROM parsed)"""
+
+PARSED_LINES_SQL = f"""WITH {LANDED_LINES_CTE}
+SELECT src_file, line_no, ok, user_id, book_id, review_id, is_read, rating FROM parsed"""
+
+ACCEPTED_LINES_SQL = f"""WITH {LANDED_LINES_CTE}
+SELECT src_file, line_no, user_id, book_id, item_id, is_read, rating FROM classified WHERE reason IS NULL"""
+
+QUARANTINED_LINES_SQL = f"""WITH {LANDED_LINES_CTE}
+SELECT src_file, line_no, reason, value FROM classified WHERE reason IS NOT NULL"""
+
+QUARANTINE_BY_FILE_SQL = f"""WITH {LANDED_LINES_CTE}
+SELECT src_file, reason, count(*) AS lines, min(line_no) AS first_line, max(line_no) AS last_line
+FROM classified WHERE reason IS NOT NULL GROUP BY src_file, reason"""
+
+FIRST_SEEN_READERS_SQL = f"""WITH {LANDED_LINES_CTE},
+firsts AS (SELECT user_id, min(struct_pack(f := src_file::BLOB, l := line_no)) AS first
+           FROM classified WHERE reason IS NULL AND is_read GROUP BY user_id)
+SELECT user_id, CAST(row_number() OVER (ORDER BY first) - 1 AS INTEGER) AS user_idx FROM firsts"""

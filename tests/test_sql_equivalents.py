@@ -57,6 +57,11 @@ CASES = {
     "request_route_summary": (requests.request_route_summary, requests.ROUTE_SUMMARY_SQL),
     "fold_in_vectors": (candidates.fold_in_vectors, candidates.COLD_VECTORS_SQL),
     "candidate_item_reach": (candidates.candidate_item_reach, candidates.BOOK_REACH_SQL),
+    "parse_shelf_lines": (ingest.parse_shelf_lines, ingest.PARSED_LINES_SQL),
+    "ingest_shelf_lines": (ingest.ingest_shelf_lines, ingest.ACCEPTED_LINES_SQL),
+    "quarantine_shelf_lines": (ingest.quarantine_shelf_lines, ingest.QUARANTINED_LINES_SQL),
+    "quarantine_by_file": (ingest.quarantine_by_file, ingest.QUARANTINE_BY_FILE_SQL),
+    "assign_user_ids_first_seen": (ingest.assign_user_ids_first_seen, ingest.FIRST_SEEN_READERS_SQL),
 }
 
 # Jobs whose output is (requests x 1,000) rows: compared on the smallest tables.
@@ -70,12 +75,13 @@ LARGE_CASES = {
 }
 
 
-def _duck(folder: str, sql: str) -> pd.DataFrame:
+def _duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
-    return con.sql(sql).df()
+    rel = con.sql(sql)
+    return list(rel.columns), rel.fetchall()
 
 
 def _norm(v):
@@ -99,15 +105,16 @@ def _norm(v):
     return v
 
 
-def _rows(df: pd.DataFrame) -> list:
-    return sorted((tuple(_norm(x) for x in rec) for rec in df.itertuples(index=False)), key=repr)
+def _rows(records) -> list:
+    return sorted((tuple(_norm(x) for x in rec) for rec in records), key=repr)
 
 
 def _check(spark, path, job, sql):
-    mine = job(spark, path).toPandas()
-    theirs = _duck(path, sql)
-    assert list(mine.columns) == list(theirs.columns)
-    a, b = _rows(mine), _rows(theirs)
+    mine = job(spark, path)
+    columns, records = _duck(path, sql)
+    assert mine.columns == columns
+    a = _rows(mine.collect())
+    b = _rows(records)
     assert len(a) == len(b)
     assert a == b
 
