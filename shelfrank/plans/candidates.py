@@ -54,10 +54,12 @@ def _candidates_for(spark: SparkSession, data_dir: str, route: str | None, n: in
 
 
 def cold_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 best books per cold request from its fold-in vector."""
     return _candidates_for(spark, data_dir, R.ROUTE_COLD).select("request_id", "rank", "book_id", "score")
 
 
 def warm_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 best books per warm request from its reader's stored vector."""
     return _candidates_for(spark, data_dir, R.ROUTE_WARM).select("request_id", "rank", "book_id", "score")
 
 
@@ -73,6 +75,7 @@ def select_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: the candidate book ids in rank order."""
     return C.candidate_id_lists(select_candidates(spark, data_dir))
 
 
@@ -181,6 +184,7 @@ def resolve_item_ids(position_scores: DataFrame, item_index: DataFrame, n: int =
 
 
 def count_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of books in the stored model's catalogue."""
     return tables.item_vectors(spark, data_dir).agg(F.count(F.lit(1)).alias("n_items"))
 
 

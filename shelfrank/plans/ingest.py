@@ -76,6 +76,7 @@ def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_shelf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines fit for training or the user map, typed (nothing is written)."""
     accepted, _ = L.ingest(tables.shelf_lines(spark, data_dir))
     return accepted
 

@@ -35,10 +35,12 @@ def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reader id of the log, read rows or not."""
     return I.distinct_users(tables.shelf_events(spark, data_dir))
 
 
 def distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every book id that some valid read row mentions."""
     return I.distinct_items(project_ratings(spark, data_dir))
 
 
@@ -49,6 +51,7 @@ def unmapped_read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_read_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reader-book pairs with two or more valid read rows, which training counts each time."""
     return I.repeated_pairs(project_ratings(spark, data_dir))
 
 

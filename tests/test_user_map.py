@@ -57,3 +57,13 @@ def test_encode_drops_unmapped(spark):
     stored = spark.createDataFrame([("a", 3)], "user_id string, user_idx bigint")
     got = sorted(tuple(r) for r in U.encode_ratings(ratings, stored).select("user_idx", "item_id", "rating").collect())
     assert got == [(3, 1, 2.0), (3, 2, 0.0)]
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from shelfrank.__main__ import jobs, main
+
+    assert {"select_candidates", "build_user_map", "ingest_shelf_lines"} <= set(jobs())
+    assert main(["distinct_users", sf001, f"{scratch}/users"]) == 0
+    assert spark.read.parquet(f"{scratch}/users").count() == spark.read.parquet(f"{sf001}/shelf_events.parquet").where(
+        "user_id is not null"
+    ).select("user_id").distinct().count()
