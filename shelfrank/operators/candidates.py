@@ -128,6 +128,7 @@ def select_candidates(
     rank: int = DEFAULT_RANK,
     n_items: int | None = None,
     n_queries: int | None = None,
+    lists: bool = False,
     **topn_options,
 ) -> DataFrame:
     """Top-n books for every decoded request by its route.
@@ -136,7 +137,9 @@ def select_candidates(
     shared folder first: decoding and fold-in run once, the request count is
     read from the checkpoint, and a lost executor recomputes only scoring.
 
-    Output: request_id, key, user_idx, route, rank, book_id, score.
+    Output: request_id, key, user_idx, route, rank, book_id, score; with
+    ``lists=True`` one row per request: request_id, key, user_idx, route,
+    book_ids, scores (rank order).
     """
     if n_items is None:
         n_items = items.count()
@@ -154,25 +157,26 @@ def select_candidates(
         carry=["key", "user_idx", "route"],
         n_items=n_items,
         n_queries=n_queries,
+        lists=lists,
         **topn_options,
     )
 
 
 def candidate_id_lists(candidates: DataFrame) -> DataFrame:
-    """Per request: the book ids in rank order.  Each list holds at most n ids."""
-    return candidates.groupBy("request_id", "key", "route").agg(
+    """Per request: the book ids in rank order, from ranked candidate rows.
+
+    ``select_candidates(..., lists=True)`` produces the lists directly from
+    the scoring tasks; this regrouping serves ranked rows from elsewhere.
+    """
+    return candidates.groupBy("request_id", "key", "user_idx", "route").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "book_id"))), lambda s: s["book_id"]
         ).alias("book_ids")
     )
 
 
-def candidate_messages(candidates: DataFrame) -> DataFrame:
-    """Output-topic records: key = request key, value = JSON with the ordered ids."""
-    lists = candidates.groupBy("request_id", "key", "user_idx", "route").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("rank", "book_id"))), lambda s: s["book_id"]
-        ).alias("book_ids")
-    )
+def candidate_messages(lists: DataFrame) -> DataFrame:
+    """Output-topic records from per-request lists (request_id, key, user_idx, route,
+    book_ids): key = request key, value = JSON with the ordered ids."""
     value = F.to_json(F.struct("request_id", "user_idx", "route", "book_ids"))
     return lists.select("request_id", "key", value.alias("value"))

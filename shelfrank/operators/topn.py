@@ -99,15 +99,29 @@ def _merge(best, new, n: int):
     return np.take_along_axis(ids, order, axis=1), np.take_along_axis(vals, order, axis=1)
 
 
-def _score_pairs(n: int, rank: int, carry: list[str], out_schema: pa.Schema, single: bool = False, merge: bool = False):
+def _score_pairs(
+    n: int, rank: int, carry: list[str], out_schema: pa.Schema, single: bool = False, merge: bool = False,
+    lists: bool = False,
+):
     """Arrow kernel over (query block, item block) rows.
 
     With ``merge``, all item blocks of a query block arrive one after the
     other in the same task (broadcast catalogue); their candidates are merged
     in memory and only the final ``n`` per query are emitted, already ranked.
+    With ``lists``, each query's ranked candidates leave as one row of two
+    arrays (book ids, scores) instead of one row per candidate.
     """
 
     def emit(q, ids, vals):
+        if lists:
+            k = ids.shape[1]
+            offsets = pa.array(np.arange(0, len(q) * k + 1, k, dtype=np.int32))
+            arrays = [q.field("qid")] + [q.field(c) for c in carry]
+            arrays += [
+                pa.ListArray.from_arrays(offsets, pa.array(ids.ravel(), pa.int64())),
+                pa.ListArray.from_arrays(offsets, pa.array(vals.ravel(), pa.float64())),
+            ]
+            return pa.RecordBatch.from_arrays(arrays, schema=out_schema)
         k = ids.shape[1]
         owner = pa.array(np.repeat(np.arange(len(q)), k))
         arrays = [q.field("qid").take(owner)] + [q.field(c).take(owner) for c in carry]
@@ -196,6 +210,7 @@ def top_n_scores(
     n_queries: int | None = None,
     ranked: bool = True,
     precision: str = "double",
+    lists: bool = False,
 ) -> DataFrame:
     """Best ``n`` books per query by dot product, ranked 1..min(n, books).
 
@@ -208,7 +223,10 @@ def top_n_scores(
     ``queries`` has a unique ``query_id``, a ``query_features`` array of
     length ``rank`` and optional ``carry`` columns copied to every output row.
     Output: query_id, carry..., rank INT, book_id BIGINT, score DOUBLE.
-    Ranks order by score descending, then book id ascending.
+    Ranks order by score descending, then book id ascending.  With
+    ``lists=True`` the output is one row per query instead: query_id,
+    carry..., book_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>, in rank order,
+    so list consumers need no regrouping shuffle.
     """
     carry = list(carry or [])
     spark = queries.sparkSession
@@ -226,8 +244,18 @@ def top_n_scores(
             T.StructField("rank", T.IntegerType()),
         ]
     )
+    list_struct = T.StructType(
+        [T.StructField(query_id, qfields[0].dataType)]
+        + [T.StructField(c, queries.schema[c].dataType) for c in carry]
+        + [
+            T.StructField("book_ids", T.ArrayType(T.LongType())),
+            T.StructField("scores", T.ArrayType(T.DoubleType())),
+        ]
+    )
     final_cols = [query_id, *carry, "rank", item_id, "score"]
     if n_items == 0 or n_queries == 0 or n <= 0:
+        if lists:
+            return spark.createDataFrame([], list_struct)
         return spark.createDataFrame([], out_struct).select(*final_cols)
 
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -273,25 +301,48 @@ def top_n_scores(
     # emits final ranks; otherwise a per-query window finishes the ranking.
     merge = broadcast and n_item_blocks > 1 and ranked
 
-    arrow_schema = pa.schema(
-        [pa.field(query_id, _arrow_type(qfields[0].dataType))]
-        + [pa.field(c, _arrow_type(queries.schema[c].dataType)) for c in carry]
-        + [pa.field(item_id, pa.int64()), pa.field("score", pa.float64()), pa.field("rank", pa.int32())]
-    )
+    # The kernel's ranks are final with one item block or when it merges.
+    final_in_task = n_item_blocks == 1 or merge
+    emit_lists = lists and final_in_task and ranked
+    key_fields = [pa.field(query_id, _arrow_type(qfields[0].dataType))] + [
+        pa.field(c, _arrow_type(queries.schema[c].dataType)) for c in carry
+    ]
+    if emit_lists:
+        arrow_schema = pa.schema(
+            key_fields + [pa.field("book_ids", pa.list_(pa.int64())), pa.field("scores", pa.list_(pa.float64()))]
+        )
+    else:
+        arrow_schema = pa.schema(
+            key_fields + [pa.field(item_id, pa.int64()), pa.field("score", pa.float64()), pa.field("rank", pa.int32())]
+        )
     scored = pairs.select("_qb", "queries", "items").mapInArrow(
-        _score_pairs(n, rank, carry, arrow_schema, single=(precision == "single"), merge=merge), out_struct
+        _score_pairs(n, rank, carry, arrow_schema, single=(precision == "single"), merge=merge, lists=emit_lists),
+        list_struct if emit_lists else out_struct,
     )
+    if emit_lists:
+        return scored
     if not ranked:
         if n < n_items:
             raise ValueError("unranked output needs n >= the number of books")
         return scored.select(query_id, *carry, item_id, "score")
-    if n_item_blocks == 1 or merge:
-        return scored.select(*final_cols)
-    w = Window.partitionBy(query_id).orderBy(F.col("score").desc(), F.col(item_id).asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= n)
-        .select(*final_cols)
+    if final_in_task:
+        ranked_rows = scored.select(*final_cols)
+    else:
+        w = Window.partitionBy(query_id).orderBy(F.col("score").desc(), F.col(item_id).asc())
+        ranked_rows = (
+            scored.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= n)
+            .select(*final_cols)
+        )
+    if not lists:
+        return ranked_rows
+    # Window path: the rows are already partitioned by query, so grouping
+    # them back into lists needs no further shuffle.
+    ordered = F.array_sort(F.collect_list(F.struct("rank", item_id, "score")))
+    return ranked_rows.groupBy(query_id, *carry).agg(ordered.alias("_c")).select(
+        query_id, *carry,
+        F.transform("_c", lambda c: c[item_id]).alias("book_ids"),
+        F.transform("_c", lambda c: c["score"]).alias("scores"),
     )
 
 

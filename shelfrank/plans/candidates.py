@@ -74,15 +74,27 @@ def select_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("request_id", "key", "user_idx", "route", "rank", "book_id", "score")
 
 
+def _candidate_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per request with its ranked book ids, straight from the scoring tasks."""
+    return C.select_candidates(
+        R.decode_requests(tables.request_records(spark, data_dir)),
+        tables.user_vectors(spark, data_dir),
+        tables.item_vectors(spark, data_dir),
+        N,
+        K,
+        lists=True,
+    )
+
+
 def candidate_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: the candidate book ids in rank order."""
-    return C.candidate_id_lists(select_candidates(spark, data_dir))
+    return _candidate_lists(spark, data_dir).select("request_id", "key", "route", "book_ids")
 
 
 def candidate_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one output record per request (key, JSON value) and return what was written."""
     out = out_dir or fresh_work_dir(spark, "candidate-messages")
-    C.candidate_messages(select_candidates(spark, data_dir)).write.mode("overwrite").parquet(out)
+    C.candidate_messages(_candidate_lists(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -119,12 +119,18 @@ def test_select_candidates_matches_brute_force(spark, data_root, folder):
         assert [(r["book_id"], r["score"]) for r in mine] == want, req["request_id"]
 
 
-def test_id_lists_and_messages(spark):
+@pytest.mark.parametrize("item_block_rows,broadcast_bytes", [(32768, 1 << 28), (1, 1 << 28), (1, 0)])
+def test_id_lists_and_messages(spark, item_block_rows, broadcast_bytes):
     records, users, items = _tables(spark)
-    cands = C.select_candidates(R.decode_requests(records), users, items, n=3, rank=2)
-    lists = {r["request_id"]: r["book_ids"] for r in C.candidate_id_lists(cands).collect()}
+    decoded = R.decode_requests(records)
+    cands = C.select_candidates(decoded, users, items, n=3, rank=2)
+    direct = C.select_candidates(decoded, users, items, n=3, rank=2, lists=True,
+                                 item_block_rows=item_block_rows, broadcast_bytes=broadcast_bytes)
+    lists = {r["request_id"]: r["book_ids"] for r in direct.collect()}
+    assert lists == {r["request_id"]: r["book_ids"] for r in C.candidate_id_lists(cands).collect()}
     assert lists["0-2"] == [40, 20, 30]
-    messages = {r["request_id"]: (r["key"], json.loads(r["value"])) for r in C.candidate_messages(cands).collect()}
+    assert {r["request_id"]: r["scores"] for r in direct.collect()}["0-0"] == [3.0, 2.0, 1.0]
+    messages = {r["request_id"]: (r["key"], json.loads(r["value"])) for r in C.candidate_messages(direct).collect()}
     key, value = messages["0-0"]
     assert key == "NO_KEY"
     assert value == {"request_id": "0-0", "user_idx": 0, "route": "warm", "book_ids": [30, 10, 20]}
