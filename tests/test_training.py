@@ -126,3 +126,17 @@ def test_predictions_same_with_salted_catalogue(spark, sf001):
         b = predict_from_vectors(ratings, users, items, strategy, broadcast_items=False)
         norm = lambda df: sorted((r["user_idx"], r["item_id"], r["rating"], str(r["prediction"])) for r in df.collect())
         assert norm(a) == norm(b)
+
+
+def test_predict_with_model_cold_start(spark, scratch):
+    from shelfrank.operators.training import predict_with_model
+
+    users = spark.createDataFrame([(0, [2.0, 1.0])], "id bigint, features array<float>")
+    items = spark.createDataFrame([(10, [1.0, 0.0]), (30, [1.0, 1.0])], "id bigint, features array<float>")
+    write_factor_model(spark, users, items, f"{scratch}/m", rank=2)
+    model = load_model(f"{scratch}/m")
+    pairs = spark.createDataFrame([(0, 10, 3.0), (0, 30, 2.0), (7, 10, 4.0)], "user_idx int, item_id int, rating double")
+    dropped = sorted((r["user_idx"], r["item_id"], r["prediction"]) for r in predict_with_model(model, pairs, "drop").collect())
+    assert dropped == [(0, 10, 2.0), (0, 30, 3.0)]
+    kept = predict_with_model(model, pairs, "nan").collect()
+    assert len(kept) == 3 and math.isnan([r for r in kept if r["user_idx"] == 7][0]["prediction"])
