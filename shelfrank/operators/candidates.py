@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfrank.config import DEFAULT_N_CANDIDATES, DEFAULT_RANK
 from shelfrank.functions.vectors import element, zeros
 from shelfrank.operators import requests as R
-from shelfrank.operators.skew import join_catalogue
+from shelfrank.operators.skew import join_catalogue, join_dimension
 from shelfrank.operators.topn import DEFAULT_BROADCAST_BYTES, top_n_scores
 from shelfrank.session import ensure_checkpoint_dir
 
@@ -85,6 +85,7 @@ def request_vectors(
     items: DataFrame,
     rank: int = DEFAULT_RANK,
     broadcast: bool = True,
+    broadcast_users: bool | None = None,
 ) -> DataFrame:
     """Query vector per decoded request: request_id, key, user_idx, route, features.
 
@@ -97,8 +98,10 @@ def request_vectors(
     is needed.  A request without matched books keeps one row and gets zeros.
     """
     stored = user_vectors.select("user_idx", F.col("features").cast("array<double>").alias("_uv"))
+    if broadcast_users is None:
+        broadcast_users = catalogue_fits(user_vectors.count(), rank)
     meta = ["request_id", "key", "user_idx", "_uv"]
-    routed = requests.join(stored, "user_idx", "left").repartition("request_id")
+    routed = join_dimension(requests, stored, "user_idx", "request_id", broadcast_users, "left").repartition("request_id")
     history = F.when(F.col("_uv").isNull(), F.col("history"))
     rows = routed.select(*meta, F.posexplode_outer(history).alias("_pos", "_h"))
     per_book = rows.groupBy(*meta, F.col("_h.id").alias("item_id")).agg(
@@ -144,8 +147,10 @@ def select_candidates(
     if n_items is None:
         n_items = items.count()
     ensure_checkpoint_dir(requests.sparkSession)
-    broadcast = catalogue_fits(n_items, rank, topn_options.get("broadcast_bytes", DEFAULT_BROADCAST_BYTES))
-    vectors = request_vectors(requests, user_vectors, items, rank, broadcast).checkpoint(eager=True)
+    limit = topn_options.get("broadcast_bytes", DEFAULT_BROADCAST_BYTES)
+    broadcast = catalogue_fits(n_items, rank, limit)
+    broadcast_users = catalogue_fits(user_vectors.count(), rank, limit)
+    vectors = request_vectors(requests, user_vectors, items, rank, broadcast, broadcast_users).checkpoint(eager=True)
     if n_queries is None:
         n_queries = vectors.count()
     return top_n_scores(

@@ -57,6 +57,23 @@ def join_catalogue(rows: DataFrame, vectors: DataFrame, spread_by: str, broadcas
     shuffle is needed.  A larger catalogue is joined with hot books salted,
     because one book can carry a large share of all rows.
     """
+    return join_dimension(rows, vectors, "item_id", spread_by, broadcast, how)
+
+
+def join_dimension(
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    broadcast: bool,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a keyed dimension table (each key at most once).
+
+    ``broadcast`` says the dimension's counted size fits a broadcast; a larger
+    dimension is joined with hot keys salted, because one key (a very busy
+    reader, a very popular book) can carry a large share of the rows.
+    """
     if broadcast:
-        return rows.join(F.broadcast(vectors), "item_id", how)
-    return salted_join(rows, vectors, "item_id", spread_by, how)
+        return rows.join(F.broadcast(dimension), key, how)
+    return salted_join(rows, dimension, key, spread_by, how)
