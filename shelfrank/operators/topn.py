@@ -16,9 +16,11 @@ query inside the task:
 3. ``mapInArrow`` multiplies each pair with NumPy in double precision and
    keeps the best ``n`` books per query (score descending, book id
    ascending), so at most ``n`` rows per query and item block leave a task.
-4. With more than one item block, a ``row_number`` window per query keeps the
-   final ``n``; Spark plans it as a window-group limit that also trims
-   before the shuffle.
+4. With a broadcast catalogue, all item blocks of a query block reach the
+   same task one after the other, so the kernel merges their candidates in
+   memory and emits final ranks (or one list per query).  Without broadcast,
+   a ``row_number`` window per query keeps the final ``n``; Spark plans it as
+   a window-group limit that also trims before the shuffle.
 """
 
 from __future__ import annotations
