@@ -125,9 +125,11 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``recommend_all_users`` but ranking in single precision first.
 
-    Candidates are chosen with float32 products (half the memory traffic), a
-    margin of extra candidates is rescored exactly in double precision, and
-    the returned scores are exact.
+    Candidates are chosen with float32 products, which halve the bytes of the
+    score matrix; a margin of extra candidates is rescored exactly in double
+    precision, so returned scores are exact and only near-ties at the cut-off
+    can differ.  The saving grows with the factor rank; at rank 10 the per-row
+    selection dominates and both paths take about the same time.
     """
     return top_n_scores(
         _user_queries(tables.user_vectors(spark, data_dir)), tables.item_vectors(spark, data_dir), N,
