@@ -168,3 +168,6 @@ FIRST_SEEN_READERS_SQL = f"""WITH {LANDED_LINES_CTE},
 firsts AS (SELECT user_id, min(struct_pack(f := src_file::BLOB, l := line_no)) AS first
            FROM classified WHERE reason IS NULL AND is_read GROUP BY user_id)
 SELECT user_id, CAST(row_number() OVER (ORDER BY first) - 1 AS INTEGER) AS user_idx FROM firsts"""
+
+QUARANTINE_COUNTS_BY_FILE_SQL = f"""WITH {LANDED_LINES_CTE}
+SELECT src_file, reason, count(*) AS lines FROM classified WHERE reason IS NOT NULL GROUP BY src_file, reason"""

@@ -17,11 +17,12 @@ import re
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.operators import landing as L
 from shelfrank.sources.schemas import INTERACTIONS, QUARANTINE
-from shelfrank.streaming.sinks import read_batches, write_batch
+from shelfrank.streaming.sinks import BATCH_PREFIX, read_batches, write_batch
 
 
 def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -102,3 +103,49 @@ def read_interactions(spark: SparkSession, interactions_dir: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return read_batches(spark, quarantine_dir, QUARANTINE)
+
+
+QUARANTINE_COUNTS = T.StructType(
+    [
+        T.StructField("src_file", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("lines", T.LongType()),
+    ]
+)
+
+
+def start_quarantine_counts(
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Running count of quarantined lines per landing file and reason.
+
+    Rejection does not depend on line numbers, so this is a plain streaming
+    aggregation with checkpointed state (one small row per file and reason);
+    each batch writes the complete table to its own folder.
+    """
+    raw = read_landing(spark, landing_dir, max_files_per_trigger).select(
+        _relative(F.col("_path"), landing_dir).alias("src_file"), F.lit(0).cast("bigint").alias("line_no"), "value"
+    )
+    rejected = L.rejected(L.classify_lines(L.parse_lines(raw)))
+    counts = rejected.groupBy("src_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_dir, batch_id)
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_latest_quarantine_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The complete counts table of the newest committed batch."""
+    schema = T.StructType(QUARANTINE_COUNTS.fields + [T.StructField("batch_id", T.LongType())])
+    frame = spark.read.schema(schema).option("basePath", out_dir).parquet(f"{out_dir.rstrip('/')}/{BATCH_PREFIX}*")
+    latest = frame.select(F.max("batch_id")).scalar()
+    return frame.where(F.col("batch_id") == latest).select("src_file", "reason", "lines")

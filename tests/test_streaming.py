@@ -92,3 +92,19 @@ def test_route_counts_stream(spark, sf001, scratch):
     )
     want = {(r["day"], r["route"]): r["n"] for r in routed.groupBy(F.to_date("timestamp").alias("day"), "route").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
+
+
+def test_quarantine_counts_stream_restart(spark, scratch):
+    root = _local(scratch)
+    landing, out, ck = (f"{root}/{x}" for x in ("landing", "out", "ck"))
+    _write(landing, "day1/a.jsonl", FILE_A)
+    _run(SL.start_quarantine_counts(spark, landing, out, ck))
+    _write(landing, "day2/b.jsonl", FILE_B + FILE_A[1:3])
+    _run(SL.start_quarantine_counts(spark, landing, out, ck))
+    got = sorted(tuple(r) for r in SL.read_latest_quarantine_counts(spark, out).collect())
+    assert got == [
+        ("day1/a.jsonl", "bad_book_id", 1),
+        ("day1/a.jsonl", "not_json_object", 1),
+        ("day2/b.jsonl", "bad_book_id", 1),
+        ("day2/b.jsonl", "not_json_object", 2),
+    ]
