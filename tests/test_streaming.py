@@ -108,3 +108,24 @@ def test_quarantine_counts_stream_restart(spark, scratch):
         ("day2/b.jsonl", "bad_book_id", 1),
         ("day2/b.jsonl", "not_json_object", 2),
     ]
+
+
+def test_serving_keeps_requests_arriving_out_of_time_order(spark, sf001, scratch):
+    root = _local(scratch)
+    records = spark.read.parquet(f"{sf001}/request_records.parquet")
+    users = spark.read.parquet(f"{sf001}/user_vectors.parquet")
+    items = spark.read.parquet(f"{sf001}/item_vectors.parquet")
+    ordered = records.orderBy("timestamp", "partition", "offset").collect()
+    third = len(ordered) // 3
+    model = SR.load_serving_model(users, items)
+    try:
+        # Newest records first: the stream must not treat the older ones as late.
+        for i, part in enumerate((ordered[2 * third:], ordered[third:2 * third], ordered[:third])):
+            spark.createDataFrame(part, records.schema).write.parquet(f"{root}/src/{i}")
+            stream = SR.read_request_files(spark, f"{root}/src", max_files_per_trigger=1)
+            _run(SR.start_serving(stream, model, f"{root}/out", f"{root}/rej", f"{root}/ck", n=5))
+    finally:
+        model.release()
+    streamed = SR.read_candidates(spark, f"{root}/out")
+    batch = C.select_candidates(R.decode_requests(records), users, items, n=5).select(streamed.columns)
+    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
