@@ -49,3 +49,21 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         labels = labels.join(further, "component").select("node", F.col("further").alias("component")).checkpoint()
         before = _digest(labels)
     return labels
+
+
+def linked_classes(items: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes of items under links that tasks have found in parts.
+
+    ``items`` has (item, copies, first_id), one row each; ``links`` has any
+    number of rows (item, links, leader): links found in one place, and another
+    item that they lead to.  Adds links, the total; class, shared by all items
+    that links join; and class_id, the smallest first_id in it.
+    """
+    totals = links.groupBy("item").agg(F.sum("links").alias("links"))
+    classes = connected_components(links, "item", "leader").select(F.col("node").alias("item"), F.col("component").alias("class"))
+    table = (
+        items.select("item", "copies", "first_id").join(classes.join(totals, "item"), "item", "left")
+        .withColumns({"links": F.coalesce("links", F.lit(0)), "class": F.coalesce("class", "item")}).checkpoint()
+    )
+    names = table.groupBy("class").agg(F.min("first_id").alias("class_id"))
+    return table.join(names, "class").checkpoint()
