@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the input Parquet tables")
     parser.add_argument("out", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
+    parser.add_argument("--model-dir", default=None, help="where a training job saves its model")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -53,7 +54,12 @@ def main(argv: list[str] | None = None) -> int:
     from shelfrank.session import build_session
 
     spark = build_session(app_name=f"shelfrank-{args.job}", master=args.master)
-    registry[args.job](spark, args.data_dir).write.mode("errorifexists").format(args.format).save(args.out)
+    options = {}
+    if args.model_dir:
+        if "model_dir" not in inspect.signature(registry[args.job]).parameters:
+            parser.error(f"{args.job} saves no model")
+        options["model_dir"] = args.model_dir
+    registry[args.job](spark, args.data_dir, **options).write.mode("errorifexists").format(args.format).save(args.out)
     return 0
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A valid book id: 1 to 10 ASCII digits, optionally surrounded by ASCII white
 # space, with a value below 2^31 so that it fits ALS's 32-bit item ids.
-_BOOK_ID = r"^[ \t\n\r\f\u000B]*([0-9]{1,10})[ \t\n\r\f\u000B]*$"
+_BOOK_ID = r"^[ \t\n\r\f\u000B]*([0-9]{1,10})[ \t\n\r\f\u000B]*\z"
 _INT_LIMIT = 2**31
 
 

@@ -27,12 +27,17 @@ _BOM = "﻿"
 
 def strip_line(line: Column) -> Column:
     """Remove one leading byte-order mark and surrounding ASCII white space."""
-    no_bom = F.when(F.startswith(line, F.lit(_BOM)), F.substring(line, 2, 1 << 30)).otherwise(line)
+    no_bom = F.when(F.startswith(line, F.lit(_BOM)), F.substring(line, F.lit(2), F.length(line))).otherwise(line)
     return F.regexp_replace(no_bom, r"^[ \t\n\r\f\u000B]+|[ \t\n\r\f\u000B]+$", "")
 
 
 def with_object(df: DataFrame, text: Column, out: str) -> DataFrame:
-    """Add ``out``: the VARIANT of ``text`` when it is exactly one JSON object, else null."""
+    """Add ``out``: the VARIANT of ``text`` when it is exactly one JSON object, else null.
+
+    A key may repeat within an object; its last value counts.  Spark rejects
+    such objects by default, so the session's setting is changed here.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = df.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]'))))
     w = F.col("_wrapped")
     first = F.variant_get(w, "$[0]", "variant")
@@ -85,7 +90,7 @@ def scalar_text(v: Column, kind: Column, raw_json: Column, path: str) -> Column:
 def digits_id(v: Column, kind: Column, max_digits: int = 19) -> Column:
     """An integer id given as a JSON integer (fitting 64 bits) or a string of ASCII digits."""
     text = F.try_variant_get(v, "$", "string")
-    from_string = F.when(text.rlike(rf"^[0-9]{{1,{max_digits}}}$"), text.try_cast("bigint"))
+    from_string = F.when(text.rlike(rf"^[0-9]{{1,{max_digits}}}\z"), text.try_cast("bigint"))
     return F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint")).when(kind == "STRING", from_string)
 
 

@@ -23,14 +23,5 @@ def dot(a: Column, b: Column, rank: int) -> Column:
     return total
 
 
-def scaled(vec: Column, weight: Column, rank: int) -> list[Column]:
-    """The ``rank`` products ``weight * vec[d]`` as DOUBLE columns."""
-    return [weight.cast("double") * element(vec, d) for d in range(rank)]
-
-
 def zeros(rank: int) -> Column:
     return F.array(*[F.lit(0.0) for _ in range(rank)])
-
-
-def as_double_array(vec: Column) -> Column:
-    return vec.cast("array<double>")

@@ -99,7 +99,7 @@ def request_vectors(
     """
     stored = user_vectors.select("user_idx", F.col("features").cast("array<double>").alias("_uv"))
     if broadcast_users is None:
-        broadcast_users = catalogue_fits(user_vectors.count(), rank)
+        broadcast_users = catalogue_fits(user_vectors.count(), 2 * rank)  # sent as doubles
     meta = ["request_id", "key", "user_idx", "_uv"]
     routed = join_dimension(requests, stored, "user_idx", "request_id", broadcast_users, "left").repartition("request_id")
     history = F.when(F.col("_uv").isNull(), F.col("history"))
@@ -149,7 +149,7 @@ def select_candidates(
     ensure_checkpoint_dir(requests.sparkSession)
     limit = topn_options.get("broadcast_bytes", DEFAULT_BROADCAST_BYTES)
     broadcast = catalogue_fits(n_items, rank, limit)
-    broadcast_users = catalogue_fits(user_vectors.count(), rank, limit)
+    broadcast_users = catalogue_fits(user_vectors.count(), 2 * rank, limit)  # sent as doubles
     vectors = request_vectors(requests, user_vectors, items, rank, broadcast, broadcast_users).checkpoint(eager=True)
     if n_queries is None:
         n_queries = vectors.count()

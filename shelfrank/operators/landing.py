@@ -103,14 +103,12 @@ def outcome_rows(classified: DataFrame) -> DataFrame:
     Written with ``partitionBy("outcome")``, one pass produces the
     interactions table (``outcome=accepted``) and the quarantine
     (``outcome=quarantined``); Parquet column pruning reads each back with
-    only its own columns.
+    only its own columns.  Only quarantined rows keep the line as received.
     """
     outcome = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
     return classified.select(
-        "src_file", "line_no", "user_id", "book_id", "item_id", "is_read", "rating", "reason", "value",
+        "src_file", "line_no", "user_id", "book_id", "item_id", "is_read", "rating", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         outcome.alias("outcome"),
     )
 
-
-def outcome_path(root: str, outcome: str) -> str:
-    return f"{root.rstrip('/')}/outcome={outcome}"

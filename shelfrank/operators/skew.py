@@ -37,11 +37,14 @@ def salted_join(
 
     ``spread_by`` is a column of ``rows`` whose hash picks a row's salt (for
     example a request id).  ``dimension`` must hold each key at most once.
+    Rows without a key match nothing and are spread like those of a hot key.
     """
     hot = F.broadcast(hot_keys(rows, key, hot_share))
     salted_rows = rows.join(hot, key, "left").withColumn(
         "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+        F.when(
+            F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(salts))
+        ).otherwise(F.lit(0)).cast("int"),
     ).drop("_hot")
     salted_dim = dimension.join(hot, key, "left").withColumn(
         "_salt",

@@ -12,7 +12,9 @@ query inside the task:
 2. Each query block is paired with every item block by an equi-join on the
    item-block number.  The item blocks are broadcast only when the whole
    catalogue, whose row count is measured first, fits ``broadcast_bytes``;
-   otherwise the join shuffles on the block number.
+   otherwise the join shuffles on the block number and a salt.  Each item block
+   is copied to every salt and a query block goes to one, so scoring uses all
+   tasks however few item blocks there are.
 3. ``mapInArrow`` multiplies each pair with NumPy in double precision and
    keeps the best ``n`` books per query (score descending, book id
    ascending), so at most ``n`` rows per query and item block leave a task.
@@ -30,6 +32,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +50,9 @@ MERGE_BUDGET_BYTES = 64 * 1024 * 1024
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # Bytes per catalogue row in a broadcast block: id, array header, float factors.
 _ROW_OVERHEAD_BYTES = 48
+# Bytes of carried text (request ids and keys) in one output batch; Arrow's
+# string offsets end at 2 GB, and a batch is held in memory as a whole.
+_MAX_TEXT_BYTES = 64 * 1024 * 1024
 # Largest score matrix (elements) held at once inside a task.
 _MAX_SCORE_CELLS = 4 * 1024 * 1024
 
@@ -115,6 +121,18 @@ def _score_pairs(
     """
 
     def emit(q, ids, vals):
+        """One or more batches, cut so that the text repeated for each candidate stays bounded."""
+        copies = 1 if lists else ids.shape[1]
+        text = np.full(len(q), 64, dtype=np.int64)
+        for name in ["qid", *carry]:
+            if pa.types.is_string(q.field(name).type):
+                text += pc.binary_length(q.field(name)).fill_null(0).to_numpy(zero_copy_only=False)
+        batch_of = np.cumsum(text * copies) // _MAX_TEXT_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(batch_of)) + 1).tolist(), len(q)]
+        for low, high in zip(edges[:-1], edges[1:]):
+            yield emit_slice(q.slice(low, high - low), ids[low:high], vals[low:high])
+
+    def emit_slice(q, ids, vals):
         if lists:
             k = ids.shape[1]
             offsets = pa.array(np.arange(0, len(q) * k + 1, k, dtype=np.int32))
@@ -157,7 +175,7 @@ def _score_pairs(
                     if current is not None:
                         done.add(current)
                         if best is not None:
-                            yield emit(queries_of, *best)
+                            yield from emit(queries_of, *best)
                     if qb_col[r] in done:
                         raise RuntimeError("item blocks of a query block did not arrive together")
                     current, queries_of, best = qb_col[r], q, None
@@ -174,9 +192,9 @@ def _score_pairs(
                     best = _merge(best, new, n)
                 else:
                     for s, e, ids, vals in block_top(query_mat, book_ids, item_mat):
-                        yield emit(q.slice(s, e - s), ids, vals)
+                        yield from emit(q.slice(s, e - s), ids, vals)
         if merge and current is not None and best is not None:
-            yield emit(queries_of, *best)
+            yield from emit(queries_of, *best)
 
     return run
 
@@ -294,10 +312,16 @@ def top_n_scores(
     )
     catalogue_bytes = n_items * (rank * 4 + _ROW_OVERHEAD_BYTES)
     broadcast = catalogue_bytes <= broadcast_bytes
-    right = F.broadcast(item_blocks) if broadcast else item_blocks
     pairs = query_blocks.select(
         "_qb", "queries", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1))).alias("_ib")
-    ).join(right, "_ib")
+    )
+    if broadcast:
+        pairs = pairs.join(F.broadcast(item_blocks), "_ib")
+    else:
+        salts = max(1, min(n_query_blocks, math.ceil(2 * shuffle_partitions / n_item_blocks)))
+        copied = item_blocks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        salted = pairs.withColumn("_salt", F.pmod(F.col("_qb"), F.lit(salts)))
+        pairs = salted.repartition(shuffle_partitions, "_ib", "_salt").join(copied, ["_ib", "_salt"])
     # With a broadcast catalogue every item block of a query block is joined
     # in the same task, one after the other, so the kernel merges them and
     # emits final ranks; otherwise a per-query window finishes the ranking.

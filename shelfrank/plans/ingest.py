@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfrank.operators import interactions as I
 from shelfrank.operators import landing as L
@@ -40,14 +41,20 @@ def write_ingest(lines: DataFrame, root: str) -> tuple[int, int]:
     return n_accepted, n_rejected
 
 
+def _read_outcome(spark: SparkSession, root: str, outcome: str, schema: T.StructType) -> DataFrame:
+    """Rows of one outcome; none if no line had it, since then its folder doesn't exist."""
+    whole = T.StructType([*schema.fields, T.StructField("outcome", T.StringType())])
+    return spark.read.schema(whole).parquet(root).where(F.col("outcome") == outcome).drop("outcome")
+
+
 def read_accepted(spark: SparkSession, root: str) -> DataFrame:
     """The interactions table written by ``write_ingest``."""
-    return spark.read.schema(INTERACTIONS).parquet(L.outcome_path(root, L.ACCEPTED))
+    return _read_outcome(spark, root, L.ACCEPTED, INTERACTIONS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine written by ``write_ingest``."""
-    return spark.read.schema(QUARANTINE).parquet(L.outcome_path(root, L.QUARANTINED))
+    return _read_outcome(spark, root, L.QUARANTINED, QUARANTINE)
 
 
 def ingest_shelf_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ retrain ALS candidate models."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.config import DEFAULT_RANK, AlsParams
@@ -25,7 +25,7 @@ from shelfrank.plans.ratings import ENCODED_ROWS_CTE as _ENC
 from shelfrank.plans.ratings import encode_ratings, encoded_rows
 from shelfrank.session import fresh_work_dir
 from shelfrank.sources import tables
-from shelfrank.sources.models import load_model, save_model, write_factor_model
+from shelfrank.sources.models import ModelExistsError, load_model, path_exists, save_model, write_factor_model
 from shelfrank.sources.user_map import read_user_map, write_user_map
 
 K = DEFAULT_RANK
@@ -114,6 +114,8 @@ def train_candidate_model(
     Returns the saved factor tables as (kind, id, features) rows.
     """
     path = model_dir or fresh_work_dir(spark, "model")
+    if not overwrite and path_exists(spark, path):
+        raise ModelExistsError(path)
     ratings = encode_ratings(spark, data_dir)
     model = train_als(ratings, AlsParams())
     save_model(model, path, overwrite=overwrite)
@@ -136,18 +138,20 @@ def cross_validate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(with_fold(encoded_rows(spark, data_dir)))
 
 
-def tune_and_refit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+def _tune_and_refit(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Cross-validate, refit the winner on all ratings and replace the stored model.
 
+    The results of all configurations are kept as a table beside the model.
     Returns (per-configuration summary, report of the saved model).
     """
     path = model_dir or fresh_work_dir(spark, "model")
     ratings = encode_ratings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     per_fold = cross_validate(with_fold(encoded_rows(spark, data_dir)))
-    summary = summarise_grid(per_fold).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = summarise_grid(per_fold).checkpoint()
     params = best_params(summary)
     model = train_als(ratings, params)
     save_model(model, path, overwrite=True)
+    summary.write.parquet(f"{path}/tuning")
     write_user_map(tables.reader_ids(spark, data_dir), f"{path}/user_map")
     saved = load_model(path)
     fit = rmse(saved.transform(ratings.select("user_idx", "item_id", "rating")).where(~F.isnan("prediction")))
@@ -164,13 +168,13 @@ def tune_and_refit(spark: SparkSession, data_dir: str, model_dir: str | None = N
 
 def tune_candidate_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per-configuration mean validation RMSE with the winner flagged; the winner is refit and saved."""
-    summary, _ = tune_and_refit(spark, data_dir, model_dir)
+    summary, _ = _tune_and_refit(spark, data_dir, model_dir)
     return summary
 
 
 def refit_best_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Report of the model refit with the best configuration and saved over the stored one."""
-    _, report = tune_and_refit(spark, data_dir, model_dir)
+    _, report = _tune_and_refit(spark, data_dir, model_dir)
     return report
 
 
@@ -201,45 +205,49 @@ def nightly_retrain(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return factor_rows(saved).select("kind", F.col("id").cast("bigint").alias("id"))
 
 
-def fold_in_quality_on_planted(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """How well fold-in recovers known readers' preferences.
+def fold_in_quality_on_planted(spark: SparkSession, data_dir: str, n: int = 100, liked: int = 40) -> DataFrame:
+    """How well fold-in finds what unseen readers with a known taste would like.
 
-    For every reader with a stored vector, the planted preference is the
-    stored vector's own top ``n``.  The reader is then treated as unseen: a
-    fold-in vector is built from their valid read rows in the log (latest
-    update per book wins) and its top ``n`` is compared with the planted one.
-    One row per reader: history books used, hits and recall at ``n``.
+    Each stored user vector serves as the taste of a made-up reader, whose
+    ``liked`` best books are known.  Half of them, drawn by hash, become the
+    reader's history with five stars each; the others are hidden.  Fold-in sees
+    only the history.  One row per reader: history and hidden books, hidden
+    books among the top ``n`` besides the history, their share, and the share
+    that ``n`` books picked at random would hold.
     """
-    items = tables.item_vectors(spark, data_dir)
+    tastes, items = tables.user_vectors(spark, data_dir), tables.item_vectors(spark, data_dir)
+    return planted_recall(tastes, items, n, liked)
+
+
+def planted_recall(tastes: DataFrame, items: DataFrame, n: int, liked: int, random_history: bool = False) -> DataFrame:
+    """Recall of hidden liked books; with ``random_history`` the history says nothing about the taste."""
     n_items = items.count()
-    fits = C.catalogue_fits(n_items, K)
-    readers = tables.reader_ids(spark, data_dir).join(
-        tables.user_vectors(spark, data_dir).select("user_idx"), "user_idx", "left_semi"
-    )
-    rows = I.valid_read_rows(tables.shelf_events(spark, data_dir)).join(readers, "user_id", "inner")
-    history = rows.groupBy("user_idx", "item_id").agg(
-        F.max_by("rating", F.struct("date_updated", "rating")).alias("rating")
-    )
-    matched = history.join(items.select(F.col("book_id").alias("item_id")), "item_id", "left_semi")
-    folded = C.fold_in_vectors(readers.select("user_idx"), matched, items, K, key="user_idx", broadcast=fits)
-    planted = top_n_scores(
-        tables.user_vectors(spark, data_dir).join(readers, "user_idx", "left_semi").select("user_idx", "features"),
-        items, n, query_id="user_idx", rank=K, n_items=n_items,
+    best = top_n_scores(tastes.select("user_idx", "features"), items, liked, query_id="user_idx", rank=K, n_items=n_items)
+    shown = F.pmod(F.xxhash64("user_idx", "book_id"), F.lit(2)) == 0
+    known = best.select("user_idx", "book_id", shown.alias("shown")).checkpoint()
+    history = known.where("shown").select("user_idx", F.col("book_id").alias("item_id"), F.lit(5.0).alias("rating"))
+    if random_history:
+        numbered = items.select(F.col("book_id").alias("item_id"), F.pmod(F.xxhash64("book_id"), F.lit(50)).alias("shelf"))
+        history = (
+            tastes.select("user_idx", F.pmod(F.xxhash64("user_idx"), F.lit(50)).alias("shelf")).join(numbered, "shelf")
+            .select("user_idx", "item_id", F.lit(5.0).alias("rating"))
+        )
+    folded = C.fold_in_vectors(tastes.select("user_idx"), history, items, K, key="user_idx", broadcast=C.catalogue_fits(n_items, K))
+    found = top_n_scores(folded, items, n + liked, query_id="user_idx", rank=K, n_items=n_items)
+    own = history.select("user_idx", F.col("item_id").alias("book_id"), F.lit(1).alias("own"))
+    fresh = (
+        found.join(own, ["user_idx", "book_id"], "left").where("own IS NULL")
+        .withColumn("place", F.row_number().over(Window.partitionBy("user_idx").orderBy("rank"))).where(F.col("place") <= n)
+        .select("user_idx", "book_id", F.lit(1).alias("hit"))
     )
-    found = top_n_scores(folded, items, n, query_id="user_idx", rank=K, n_items=n_items)
-    hits = planted.join(found.select("user_idx", "book_id"), ["user_idx", "book_id"], "inner").groupBy(
-        "user_idx"
-    ).agg(F.count(F.lit(1)).alias("hits"))
-    size = planted.groupBy("user_idx").agg(F.count(F.lit(1)).alias("n"))
-    books = matched.groupBy("user_idx").agg(F.count(F.lit(1)).alias("history_books"))
+    hidden = known.where("NOT shown").join(fresh, ["user_idx", "book_id"], "left")
+    sizes = known.groupBy("user_idx").agg(F.count_if("shown").alias("history_books"))
     return (
-        size.join(hits, "user_idx", "left")
-        .join(books, "user_idx", "left")
+        hidden.groupBy("user_idx").agg(F.count(F.lit(1)).alias("hidden_books"), F.count("hit").alias("hits"))
+        .join(sizes, "user_idx")
         .select(
-            "user_idx",
-            F.coalesce("history_books", F.lit(0)).cast("bigint").alias("history_books"),
-            F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
-            (F.coalesce("hits", F.lit(0)) / F.col("n")).alias("recall_at_n"),
+            "user_idx", "history_books", "hidden_books", "hits", (F.col("hits") / F.col("hidden_books")).alias("recall_at_n"),
+            (F.least(F.lit(1.0), F.lit(float(n)) / (F.lit(float(max(n_items, 1))) - F.col("history_books")))).alias("chance_level"),
         )
     )
 

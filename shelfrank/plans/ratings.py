@@ -67,14 +67,17 @@ def hot_item_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.item_share(project_ratings(spark, data_dir))
 
 
-def approx_distinct_readers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct readers per book with HyperLogLog++ sketches.
+def approx_distinct_readers(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct readers per book with HyperLogLog sketches.
 
-    Sketches merge map-side, so a book holding a large share of the log
-    costs one small sketch per partition instead of a distinct-set shuffle.
+    Sketches merge map-side, so a book holding a large share of the log costs
+    one sketch per partition instead of a distinct-set shuffle.  A sketch lists
+    its first readers exactly and only grows with them, so the many rarely read
+    books stay cheap.
     """
+    sketch = F.hll_sketch_agg("user_id", F.lit(lg_k))
     return project_ratings(spark, data_dir).groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd=rsd).cast("double").alias("readers")
+        F.hll_sketch_estimate(sketch).cast("double").alias("readers")
     )
 
 

@@ -21,14 +21,14 @@ INTERACTION_FIELDS = T.StructType(
 )
 
 
-def read_interaction_json(spark: SparkSession, path: str, fail_fast: bool = True) -> DataFrame:
-    """One row per JSON line; malformed lines stop the job unless ``fail_fast`` is off.
+def read_interaction_json(spark: SparkSession, path: str) -> DataFrame:
+    """One row per JSON line; a malformed line stops the job.
 
     For landing files that may hold junk, use the landed-line ingestion,
     which quarantines bad lines with a reason instead.
     """
     return (
         spark.read.schema(INTERACTION_FIELDS)
-        .option("mode", "FAILFAST" if fail_fast else "DROPMALFORMED")
+        .option("mode", "FAILFAST")
         .json(path)
     )
