@@ -66,6 +66,24 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> pa.Table:
+    """Up to ``most`` of the most frequent words with their counts, in that order.
+
+    A sort with a limit would send so many rows from every partition to one
+    task.  Instead the words are counted by frequency class first, and only
+    those above the class at which the limit falls are fetched.
+    """
+    frequency = F.floor(F.log2("n") * 64)
+    room, lowest = most, None
+    for row in counts.groupBy(frequency.alias("class")).count().orderBy(F.desc("class")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row["class"]
+    found = counts.where(frequency >= lowest) if lowest is not None else counts.where("false")
+    return found.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 12) -> np.ndarray:
     """Class of each unit such that class bigrams explain the unit bigrams ``pairs`` well.
 
@@ -157,7 +175,7 @@ def fit(df: DataFrame, text_col: str = "text") -> ClassModel:
     texts = df.select(text_of(text_col).alias("text"))
     counts = word_counts(texts).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    head = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
+    head = frequent_words(counts.where(F.col("word") != END), HEAD_WORDS)
     ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     words, numbers = head["word"].to_pylist(), head["n"].to_pylist()
     units = CLUSTERED_WORDS + ENDING_GROUPS + 1
