@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.text import read_table, text_of
+from shelfrank.llm.text import read_table, small_side, text_of
 from shelfrank.llm.url_filter import host_of, path_of
 from shelfrank.session import ensure_checkpoint_dir
 
@@ -158,7 +158,7 @@ def identify(df: DataFrame, model: TrigramModel, text: Column, declared: Column,
     final = "language shares"
     empty = F.coalesce(text, F.lit("")) == ""
     return (
-        weighed.withColumn(held, direct).join(known, place, "left")
+        weighed.withColumn(held, direct).join(small_side(known), place, "left")
         .withColumn(held, _sum(F.col(f"`{held}`"), F.col("`log prior of the host`")))
         .withColumn(final, _posterior(F.col(f"`{held}`")))
         .withColumns({

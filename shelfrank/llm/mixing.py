@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfrank.llm.text import read_table, text_of, word_count
+from shelfrank.llm.text import read_table, small_side, text_of, word_count
 from shelfrank.operators.numbering import number_rows
 from shelfrank.session import ensure_checkpoint_dir
 
@@ -77,7 +77,7 @@ def mixing_plan(sizes: DataFrame, targets: DataFrame, keys: list[str], seed: int
     hashed, odds = _draw(keys, seed)
     ranked = (
         sizes.select("source_key", "size", hashed.alias("hashed"), odds.alias("odds"))
-        .join(shares.where("part > 0").select("source_key", "part"), "source_key")
+        .join(small_side(shares.where("part > 0").select("source_key", "part")), "source_key")
         .select("source_key", "size", "hashed", _rank_range(F.col("odds"), F.col("part")).alias("range"))
     )
     up_to = Window.partitionBy("source_key").orderBy("range")
@@ -120,7 +120,7 @@ def mix(df: DataFrame, plan: DataFrame, keys: list[str], source_col: str = "sour
     hashed, odds = _draw(keys, seed)
     before = _rank_range(odds, p["part"]) < F.coalesce(p["range"], F.lit(RANGES + 1))
     chosen = (p["part"] > 0) & (before | F.coalesce(F.array_contains(p["also"], hashed), F.lit(False)))
-    joined = df.join(own, source_key(source_col) == p["source_key"], "left")
+    joined = df.join(small_side(own, 100_000), source_key(source_col) == p["source_key"], "left")
     return joined.withColumns({
         "copies": (p["whole"] + F.when(chosen, 1).otherwise(0)).cast("int"),
         "source_size": p["source_size"],

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.components import connected_components, linked_classes
 from shelfrank.llm.shingles import BandHasher, choose_bands, shingle_set
-from shelfrank.llm.text import read_table, text_of
+from shelfrank.llm.text import read_table, small_side, text_of
 from shelfrank.session import ensure_checkpoint_dir
 
 THRESHOLD = 0.8
@@ -192,9 +192,7 @@ def near_duplicate_classes(
     texts = df.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).withColumn("text_id", text_id(F.col("text")))
     sketches = _sketches(texts, threshold, recall)
     groups = _candidate_groups(sketches)
-    wanted = groups.select("text_id")
-    if groups.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = small_side(groups.select("text_id"), BROADCAST_IDS)
     bodies = texts.join(wanted, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
     verified = _verify(_tiles(groups, sketches, threshold), bodies, threshold).where("links > 0").checkpoint()
     table = linked_classes(sketches.withColumnRenamed("text_id", "item"), verified.withColumnRenamed("text_id", "item"))
@@ -218,9 +216,13 @@ def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where(ids["first_id"].eqNullSafe(kept["first_id"])).groupBy(held).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     )
     marked = kept.join(repeated, held, "left").select(held, F.col("first_id").alias("id kept of its class"), F.col("rows").isNotNull().alias("repeated row")).checkpoint()
-    chosen = df.join(marked, (key == F.col(f"`{held}`")) & F.col(id_col).eqNullSafe(F.col("`id kept of its class`")))
-    single = chosen.where("NOT `repeated row`").select(*[df[c] for c in df.columns])
-    twice = chosen.where("`repeated row`").dropDuplicates([held]).select(*[df[c] for c in df.columns])
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return df.join(small_side(chosen), (key == F.col(f"`{held}`")) & F.col(id_col).eqNullSafe(F.col("`id kept of its class`")))
+
+    columns = [df[c] for c in df.columns]
+    single = rows_of(marked.where("NOT `repeated row`")).select(*columns)
+    twice = rows_of(marked.where("`repeated row`")).dropDuplicates([held]).select(*columns)
     wordless = df.where(~text_of(text_col).rlike(r"[^\x20\x09-\x0D]"))
     return single.unionByName(twice).unionByName(wordless)
 

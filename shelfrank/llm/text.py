@@ -1,4 +1,4 @@
-"""Column helpers shared by the corpus operators."""
+"""Helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
@@ -15,6 +15,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """The side of a join, to be broadcast if it has at most this many rows.
+
+    For narrow, checkpointed tables: they have no size that the optimizer knows,
+    so it would shuffle the other side, texts included, before it sees that this
+    one is small.  Larger tables are joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def text_of(column: str | Column) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.components import connected_components
-from shelfrank.llm.text import read_table, text_of
+from shelfrank.llm.text import read_table, small_side, text_of
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -126,7 +126,7 @@ def judge_urls(
     held = "rule of a judged url"
     judged = judged.withColumn(held, decide(F.col("host"), F.col("path"), rules))
     return (
-        judged.join(aliases, address_of(F.col(url_col)) == F.col("alias of a judged url"), "left")
+        judged.join(small_side(aliases), address_of(F.col(url_col)) == F.col("alias of a judged url"), "left")
         .withColumns({
             "rule": F.col(f"`{held}`")["name"],
             "verdict": F.coalesce(F.col(f"`{held}`")["verdict"], F.col("verdict by aliases"), F.lit("allow")),
