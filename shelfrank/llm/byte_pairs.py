@@ -79,6 +79,11 @@ class BytePairCodec:
         self.shorter: dict[bytes, bytes | None] = {}
         self.pieces = _Pieces(self.encode_piece)
 
+    def forget(self) -> None:
+        """Drop what was remembered, so that an idle worker holds only the vocabulary."""
+        for remembered in (self.pieces, self.prefixes, self.neighbours):
+            remembered.clear()
+
     def merge(self, piece: bytes) -> list[bytes]:
         """Plain merging, lowest rank first; used on the few bytes of a token pair."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
@@ -187,6 +192,7 @@ def encode_texts(
         codec = _codec(key, ranks, pattern)
         for texts in batches:
             yield pd.Series([codec.encode(text) for text in texts], dtype=object)
+        codec.forget()
 
     encoded = df.withColumn(ids_col, encode(text_of(text_col)))
     return encoded.withColumn(count_col, (F.octet_length(ids_col) / 4).cast("bigint"))
