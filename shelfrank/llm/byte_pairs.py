@@ -80,9 +80,12 @@ class BytePairCodec:
         self.pieces = _Pieces(self.encode_piece)
 
     def forget(self) -> None:
-        """Drop what was remembered, so that an idle worker holds only the vocabulary."""
-        for remembered in (self.pieces, self.prefixes, self.neighbours):
-            remembered.clear()
+        """Drop remembered text, so that an idle worker holds little more than the vocabulary.
+
+        Which tokens may be neighbours is small and the dearest to work out, so it stays.
+        """
+        self.pieces.clear()
+        self.prefixes.clear()
 
     def merge(self, piece: bytes) -> list[bytes]:
         """Plain merging, lowest rank first; used on the few bytes of a token pair."""
