@@ -82,21 +82,25 @@ def mixing_plan(sizes: DataFrame, targets: DataFrame, keys: list[str], seed: int
     )
     up_to = Window.partitionBy("source_key").orderBy("range")
     remaining = F.col("part") * F.col("source_size")
-    cut = (
-        ranked.groupBy("source_key", "range").agg(F.sum("size").alias("size"))
-        .withColumn("through", F.sum("size").over(up_to))
+    # Ranges from the one in which a source fills up, until LAST_PLACES documents are reached.
+    open_ranges = (
+        ranked.groupBy("source_key", "range").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
+        .withColumns({"through": F.sum("size").over(up_to), "before": F.sum("n").over(up_to) - F.col("n")})
         .join(shares.select("source_key", "part", "source_size"), "source_key")
         .where(F.col("through") > remaining)
-        .groupBy("source_key")
-        .agg(F.min(F.struct("range", (remaining - F.col("through") + F.col("size")).alias("left"))).alias("cut"))
-        .select("source_key", "cut.range", "cut.left")
+        .withColumn("first", F.min("before").over(Window.partitionBy("source_key")))
+        .where(F.col("before") < F.col("first") + LAST_PLACES)
+    )
+    cut = (
+        open_ranges.groupBy("source_key")
+        .agg(F.min(F.struct("range", (remaining - F.col("through") + F.col("size")).alias("left"))).alias("cut"), F.max("range").alias("until"))
+        .select("source_key", "cut.range", "cut.left", "until")
         .checkpoint()
     )
     # Copies of one row share their hash and are decided together.
     near = (
-        ranked.withColumnRenamed("range", "at").join(cut.select("source_key", "range"), "source_key").where("at >= range")
-        .withColumn("place", F.rank().over(Window.partitionBy("source_key").orderBy("at", "hashed")))
-        .where(F.col("place") <= LAST_PLACES)
+        ranked.withColumnRenamed("range", "at")
+        .join(small_side(cut.select("source_key", "range", "until")), "source_key").where("at BETWEEN range AND until")
         .groupBy("source_key", "at", "hashed").agg(F.sum("size").alias("size"))
         .groupBy("source_key").agg(F.array_sort(F.collect_list(F.struct("at", "hashed", "size"))).alias("near"))
     )
