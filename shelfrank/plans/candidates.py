@@ -110,6 +110,29 @@ def candidate_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def candidate_spread_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the lists of readers with several requests differ, to watch fold-in drift of repeat cold readers.
+
+    Equal vectors have equal lists, so each reader's distinct vectors are scored once.
+    """
+    ensure_checkpoint_dir(spark)
+    items = tables.item_vectors(spark, data_dir)
+    n_items = items.count()
+    vectors = _request_vectors(spark, data_dir).checkpoint()
+    repeated = vectors.groupBy("user_idx", "route").agg(F.count(F.lit(1)).alias("requests")).where("requests > 1")
+    queries = (
+        vectors.groupBy("user_idx", "route", "features").agg(F.min("request_id").alias("request_id"))
+        .join(repeated, ["user_idx", "route"], "left_semi").checkpoint()
+    )
+    lists = top_n_scores(queries, items, N, query_id="request_id", rank=K, carry=["user_idx", "route"], n_items=n_items)
+    books = lists.select("user_idx", "route", "book_id").distinct().groupBy("user_idx", "route").agg(F.count(F.lit(1)).alias("books"))
+    length = F.lit(min(N, n_items)).cast("bigint")
+    return repeated.join(books, ["user_idx", "route"], "left").select(
+        "user_idx", "route", "requests", length.alias("list_length"), F.coalesce("books", F.lit(0)).alias("books"),
+        F.when(length > 0, F.col("books") / length).alias("spread"),
+    )
+
+
 def _user_queries(user_vectors: DataFrame) -> DataFrame:
     return user_vectors.select("user_idx", "features")
 
@@ -328,6 +351,12 @@ SELECT i.book_id, g.route, coalesce(r.requests, 0) AS requests, r.best_rank
 FROM item_vectors i CROSS JOIN (VALUES ('warm'), ('cold')) g(route)
 LEFT JOIN reach r ON r.book_id = i.book_id AND r.route = g.route"""
 
+LIST_SPREAD_SQL = f"""WITH {REQUEST_VECTORS_CTE}
+SELECT user_idx, route, count(DISTINCT request_id) AS requests, n AS list_length, count(DISTINCT book_id) AS books,
+       count(DISTINCT book_id) / n AS spread
+FROM top, (SELECT least(1000, count(*)) AS n FROM item_vectors)
+GROUP BY user_idx, route, n HAVING count(DISTINCT request_id) > 1"""
+
 REQUESTED_USER_TOP_BOOKS_SQL = f"""WITH {DECODED_RECORDS_CTE}
 SELECT user_idx, CAST(rank AS INTEGER) AS rank, book_id, score FROM (
   SELECT u.user_idx, i.book_id, {_DOT} AS score,

@@ -57,6 +57,7 @@ CASES = {
     "request_route_summary": (requests.request_route_summary, requests.ROUTE_SUMMARY_SQL),
     "fold_in_vectors": (candidates.fold_in_vectors, candidates.COLD_VECTORS_SQL),
     "candidate_item_reach": (candidates.candidate_item_reach, candidates.BOOK_REACH_SQL),
+    "candidate_spread_by_route": (candidates.candidate_spread_by_route, candidates.LIST_SPREAD_SQL),
     "parse_shelf_lines": (ingest.parse_shelf_lines, ingest.PARSED_LINES_SQL),
     "ingest_shelf_lines": (ingest.ingest_shelf_lines, ingest.ACCEPTED_LINES_SQL),
     "quarantine_shelf_lines": (ingest.quarantine_shelf_lines, ingest.QUARANTINED_LINES_SQL),
