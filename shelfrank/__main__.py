@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from shelfrank.plans import candidates, ingest, models, ratings, requests
+from shelfrank.plans import candidates, ingest, models, ratings, renewal, requests
 
-_MODULES = (ingest, ratings, requests, candidates, models)
+_MODULES = (ingest, ratings, requests, candidates, models, renewal)
 
 
 def jobs() -> dict:
