@@ -1,22 +1,26 @@
 """Class-based n-gram scoring of texts.
 
-Word counts are taken over the whole training corpus.  The most frequent words
-are put into classes by exchange clustering: each word moves to the class in
-which the class bigrams explain the corpus best, until none moves.  All other
-words are grouped by their last letters and those groups are clustered along
-with the words.  The probability of a token is that of its class after the
-class before, times that of the word within its class.
-
-What scoring needs from the counts is one number for each word.  For the
-200,000 most frequent words it travels to every task.  The rest are looked up by
-one join of the tail tokens with the counts, so the vocabulary may grow with
-the corpus without bound.
+Word counts are taken over the whole training corpus, and every word of it is
+put into a class by exchange clustering: each word moves to the class in which
+the class bigrams explain the corpus best.  The start is made on one machine,
+with the most frequent words and with groups of all others by their last
+letters.  Then all words move one by one, in rounds over the whole corpus: the
+tasks add up each word's neighbours by class and choose its class, and only the
+table of class bigrams is gathered.  The probability of a token is that of its
+class after the class before, times that of the word within its class.  A word
+that the corpus lacks has no neighbours to learn from and takes the class of its
+last letters.
+
+What scoring needs from the corpus is a count and a class for each word.  For
+the 200,000 most frequent words they travel to every task.  The rest are looked
+up by one join of the tail tokens, so the vocabulary may grow with the corpus
+without bound.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -24,6 +28,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import RDD, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +36,14 @@ from shelfrank.llm.text import read_table, text_of
 from shelfrank.session import ensure_checkpoint_dir
 
 HEAD_WORDS = 200_000
+# Words that start with a class of their own choice, not that of their last letters.
 CLUSTERED_WORDS = 500
 ENDING_GROUPS = 64
 CLASSES = 48
 END = b""
 COUNTED_AT_ONCE = 500_000
+BLOCK_TOKENS = 2_000_000
+ROUNDS = 4
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -47,6 +55,13 @@ def ending_group(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % ENDING_GROUPS
 
 
+def word_ids(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of words."""
+    held = np.empty(len(words), dtype=object)
+    held[:] = words
+    return pd.util.hash_array(held, categorize=False).view(np.int64)
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) over all rows of the one text column; words are counted in the task before the shuffle."""
 
@@ -135,11 +150,11 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 12) -> np.nd
 class ClassModel:
     """Counts of the training corpus and the classes made from them."""
 
-    counts: DataFrame  # (word_id, n) of every word
-    head: pa.Table  # word, n, unit
+    words: DataFrame  # (word_id, n, class) of every word
+    head: pa.Table  # word, n, class
     total: int
     distinct: int
-    unit_class: np.ndarray
+    ending_class: np.ndarray  # class of a word that the corpus lacks, by its ending group
     transition: np.ndarray  # log10 probability of a class after a class
     within: np.ndarray  # log10 of each class's tokens, words and one unseen word
 
@@ -169,6 +184,165 @@ def _unit_pairs(texts: DataFrame, head: pa.Table, units: int) -> np.ndarray:
     return pairs.reshape(units, units)
 
 
+def _blocks(texts: DataFrame, first: dict[bytes, int], ending_class: np.ndarray, parts: int) -> RDD:
+    """The corpus as (key, (word ids, classes to start with, tokens as places among the ids)), dealt out by key.
+
+    A block holds whole texts; the ids are sorted.  The shuffle's files serve every round.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            words = list(places)
+            ids = word_ids(words)
+            order = np.argsort(ids.view(np.uint64), kind="stable")
+            rank = np.empty(len(order), dtype=np.int32)
+            rank[order] = np.arange(len(order))
+            start = np.array([first[w] if w in first else ending_class[ending_group(w)] for w in words], dtype=np.uint8)
+            key = TaskContext.get().partitionId() + 7919 * made
+            return pa.RecordBatch.from_pydict({
+                "key": [key], "ids": [ids[order].tobytes()], "start": [start[order].tobytes()], "tokens": [rank[np.concatenate(found)].tobytes()],
+            })
+
+        made, size, found, places = 0, 0, [], defaultdict()
+        places.default_factory = places.__len__
+        for batch in batches:
+            for text in batch.column(0):
+                found.append(np.fromiter(map(places.__getitem__, tokens(text.as_py())), np.int32))
+                size += len(found[-1])
+                if size >= BLOCK_TOKENS:
+                    yield block()
+                    made, size, found = made + 1, 0, []
+                    places.clear()
+        if found:
+            yield block()
+
+    blocks = texts.mapInArrow(run, "key bigint, ids binary, start binary, tokens binary")
+    return blocks.rdd.map(lambda r: (r[0], (bytes(r[1]), bytes(r[2]), bytes(r[3])))).partitionBy(parts)
+
+
+def _with_classes(items: Iterator) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(key, word ids, their classes, tokens) of each block; chosen classes come before the blocks."""
+    chosen = defaultdict(list)
+    for key, value in items:
+        if len(value) == 2:
+            chosen[key].append(value)
+            continue
+        ids, start, found = value
+        classes = b"".join(c for _, c in sorted(chosen.pop(key))) if key in chosen else start
+        yield key, np.frombuffer(ids, np.int64), np.frombuffer(classes, np.uint8), np.frombuffer(found, np.int32)
+
+
+def _class_pairs(items: Iterator) -> Iterator[np.ndarray]:
+    """Class bigram counts of a partition's blocks.  A block ends with the end of a text, which also stands before its first token."""
+    total = np.zeros(CLASSES * CLASSES, dtype=np.int64)
+    for _, _, classes, found in _with_classes(items):
+        after = classes[found].astype(np.int64)
+        total += np.bincount(np.roll(after, 1) * CLASSES + after, minlength=len(total))
+    yield total
+
+
+def _neighbours(items: Iterator, parts: int) -> Iterator[tuple]:
+    """Each word's counts by class of the next and of the previous token, in pieces for the tasks that choose."""
+    for key, ids, classes, found in _with_classes(items):
+        own = classes[found]
+        cells = [np.unique(found.astype(np.int64) * CLASSES + beside, return_counts=True) for beside in (np.roll(own, -1), np.roll(own, 1))]
+        part = ((ids.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        cuts = np.searchsorted(part, np.arange(parts + 1))
+        for p in np.flatnonzero(np.diff(cuts)).tolist():
+            a, b = cuts[p], cuts[p + 1]
+            packed = []
+            for cell, counted in cells:
+                here = slice(*np.searchsorted(cell, [a * CLASSES, b * CLASSES]))
+                row, column = np.divmod(cell[here] - a * CLASSES, CLASSES)
+                # Bytes of equal weight lie together, as most are zero and pack well.
+                n = counted[here].astype("<u4").view(np.uint8).reshape(-1, 4).T
+                packed += [np.bincount(row, minlength=b - a).astype(np.uint8).tobytes(), column.astype(np.uint8).tobytes(), n.tobytes()]
+            yield p, (key, ids[a:b].tobytes(), classes[a:b].tobytes(), *packed)
+
+
+def _best_classes(after: np.ndarray, before: np.ndarray, home: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class in which class bigrams explain each word's neighbours best, with the word itself taken out of its own class."""
+
+    def fit_of(pairs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.log(pairs + 0.5) - np.log(rows + 0.5 * CLASSES)[..., None]
+
+    gain = after @ fit_of(between, between.sum(1)).T + before @ fit_of(between.T, between.sum(0)).T
+    n = after.sum(1)
+    rest_after, rest_before = np.maximum(between[home] - after, 0), np.maximum(between.T[home] - before, 0)
+    at_home = (after * fit_of(rest_after, np.maximum(between.sum(1)[home] - n, 0))).sum(1)
+    at_home += (before * fit_of(rest_before, np.maximum(between.sum(0)[home] - n, 0))).sum(1)
+    gain[np.arange(len(home)), home] = at_home + 1e-6
+    best = gain[:, :-1].argmax(1)
+    return np.where(home == CLASSES - 1, home, best).astype(np.uint8)
+
+
+def _choose(items: Iterator, between: np.ndarray | None) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
+    """(pieces, word ids, counts, classes) of each part of the vocabulary; without ``between`` no word moves."""
+    parts = defaultdict(list)
+    for part, piece in items:
+        parts[part].append(piece)
+    for part, pieces in parts.items():
+        ids, place = np.unique(np.concatenate([np.frombuffer(p[1], np.int64) for p in pieces]), return_inverse=True)
+        home, sides = np.zeros(len(ids), dtype=np.int64), np.zeros((2, len(ids), CLASSES))
+        at = 0
+        for piece in pieces:
+            own = place[at : at + len(piece[1]) // 8]
+            at += len(own)
+            home[own] = np.frombuffer(piece[2], np.uint8)
+            for side, (cells, column, n) in zip(sides, (piece[3:6], piece[6:9])):
+                n = np.ascontiguousarray(np.frombuffer(n, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+                side[np.repeat(own, np.frombuffer(cells, np.uint8)), np.frombuffer(column, np.uint8)] += n
+        best = home.astype(np.uint8)
+        for a in range(0, len(ids) if between is not None else 0, 10_000):
+            best[a : a + 10_000] = _best_classes(*sides[:, a : a + 10_000], home[a : a + 10_000], between)
+        at = np.cumsum([0, *(len(p[1]) // 8 for p in pieces)])
+        yield [(p[0], (part, best[place[a:b]].tobytes())) for p, a, b in zip(pieces, at, at[1:])], ids, sides[0].sum(1).astype(np.int64), best
+
+
+def _likelihood(between: np.ndarray) -> float:
+    """What the classes add to the log likelihood of the corpus."""
+
+    def f(x: np.ndarray) -> float:
+        return float((x * np.log(np.maximum(x, 1))).sum())
+
+    return f(between) - f(between.sum(0)) - f(between.sum(1))
+
+
+def exchange_all(texts: DataFrame, first: dict[bytes, int], ending_class: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """(word_id, n, class) of every word of the corpus, and the class bigram counts."""
+    spark = texts.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _blocks(texts, first, ending_class, parts)
+    parts = blocks.getNumPartitions()
+
+    def pairs_of(state: RDD) -> np.ndarray:
+        return state.mapPartitions(_class_pairs).treeReduce(np.add).reshape(CLASSES, CLASSES).astype(float)
+
+    state, between, words = blocks, pairs_of(blocks), None
+    for _ in range(ROUNDS):
+        gathered = state.mapPartitions(lambda items: _neighbours(items, parts)).partitionBy(parts, int)
+        chosen = gathered.mapPartitions(lambda items, b=between: (c for found in _choose(items, b) for c in found[0])).partitionBy(parts)
+        moved = chosen.union(blocks)
+        after = pairs_of(moved)
+        better = _likelihood(after) > _likelihood(between)
+        if better or words is None:
+            words = gathered.mapPartitions(lambda items, b=between if better else None: (tuple(x.tobytes() for x in found[1:]) for found in _choose(items, b)))
+        if not better:
+            break
+        state, between = moved, after
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, n, classes in zip(*(c.to_pylist() for c in batch.columns)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.frombuffer(ids, np.int64)), pa.array(np.frombuffer(n, np.int64)), pa.array(np.frombuffer(classes, np.uint8).astype(np.int32))],
+                    ["word_id", "n", "class"],
+                )
+
+    packed = spark.createDataFrame(words, "ids binary, n binary, classes binary")
+    return packed.mapInArrow(rows, "word_id bigint, n bigint, class int").checkpoint(), between
+
+
 def fit(df: DataFrame, text_col: str = "text") -> ClassModel:
     """Count, cluster and smooth over all rows of the training texts; null texts count as empty."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -177,26 +351,25 @@ def fit(df: DataFrame, text_col: str = "text") -> ClassModel:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     head = frequent_words(counts.where(F.col("word") != END), HEAD_WORDS)
     ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    words, numbers = head["word"].to_pylist(), head["n"].to_pylist()
+    words, numbers = [*head["word"].to_pylist(), END], [*head["n"].to_pylist(), ends]
     units = CLUSTERED_WORDS + ENDING_GROUPS + 1
-    unit = [i if i < CLUSTERED_WORDS else CLUSTERED_WORDS + ending_group(w) for i, w in enumerate(words)]
-    head = pa.table({
-        "word": pa.array([*words, END], pa.binary()), "n": pa.array([*numbers, ends], pa.int64()), "unit": pa.array([*unit, units - 1], pa.int64()),
-    })
-    pairs = _unit_pairs(texts, head, units)
+    unit = [i if i < CLUSTERED_WORDS else CLUSTERED_WORDS + ending_group(w) for i, w in enumerate(words[:-1])]
+    pairs = _unit_pairs(texts, pa.table({"word": pa.array(words, pa.binary()), "unit": pa.array([*unit, units - 1], pa.int64())}), units)
     own = exchange_classes(pairs, CLASSES)
-    member = np.eye(CLASSES)[own]
-    between = member.T @ pairs @ member + 0.5
-    tail = counts.join(F.broadcast(df.sparkSession.createDataFrame(head.select(["word"]).slice(0, CLUSTERED_WORDS))), "word", "left_anti").where(F.col("word") != END)
-    group = (F.crc32(F.expr("substring(word, greatest(1, octet_length(word) - 1), 2)")) % ENDING_GROUPS).alias("group")
-    sizes = np.zeros(units)
-    sizes[: min(len(words), CLUSTERED_WORDS)] = np.array(numbers[:CLUSTERED_WORDS]) + 1
-    sizes[-1] = ends + 1
-    for row in tail.groupBy(group).agg((F.sum("n") + F.count(F.lit(1))).alias("size")).collect():
-        sizes[CLUSTERED_WORDS + row["group"]] = row["size"]
+    ending_class = own[CLUSTERED_WORDS:-1]
+    first = {w: int(own[i]) for i, w in enumerate(words[:-1][:CLUSTERED_WORDS])} | {END: CLASSES - 1}
+    classed, between = exchange_all(texts, first, ending_class)
+    ids = word_ids(words)
+    of_head = classed.join(F.broadcast(df.sparkSession.createDataFrame(pa.table({"word_id": ids}))), "word_id").select("word_id", "class").toArrow()
+    class_of = dict(zip(of_head["word_id"].to_pylist(), of_head["class"].to_pylist()))
+    sizes = np.zeros(CLASSES)
+    for row in classed.groupBy("class").agg((F.sum("n") + F.count(F.lit(1))).alias("size")).collect():
+        sizes[row["class"]] = row["size"]
+    between = between + 0.5
     return ClassModel(
-        counts=counts.select(F.xxhash64("word").alias("word_id"), "n"), head=head, total=total, distinct=distinct, unit_class=own,
-        transition=np.log10(between / between.sum(1, keepdims=True)), within=np.log10(member.T @ sizes + 1),
+        words=classed, total=total, distinct=distinct, ending_class=ending_class,
+        head=pa.table({"word": pa.array(words, pa.binary()), "n": pa.array(numbers, pa.int64()), "class": [class_of.get(i, CLASSES - 1) for i in ids.tolist()]}),
+        transition=np.log10(between / between.sum(1, keepdims=True)), within=np.log10(sizes + 1),
     )
 
 
@@ -207,43 +380,53 @@ def score(df: DataFrame, model: ClassModel, keep: list[str], text_col: str = "te
     to each; score is that of the class model.  A null or empty text is one
     token, its end.  Every row stays.
     """
-    words, numbers, units = (model.head[c].to_pylist() for c in ("word", "n", "unit"))
-    shipped = df.sparkSession.sparkContext.broadcast((words, np.log10(np.array(numbers) + 1.0), np.array(numbers) > 0, model.unit_class[units]))
-    unit_class, transition, within = model.unit_class, model.transition, model.within
+    words, numbers, classes = (model.head[c].to_pylist() for c in ("word", "n", "class"))
+    shipped = df.sparkSession.sparkContext.broadcast((words, np.log10(np.array(numbers) + 1.0), np.array(numbers) > 0, np.array(classes, dtype=np.uint8)))
+    ending_class, transition, within = model.ending_class, model.transition, model.within
 
-    @F.pandas_udf("n_tokens bigint, n_known bigint, counted double, classes double, rest array<binary>")
+    @F.pandas_udf("n_tokens bigint, n_known bigint, counted double, steps binary, rest array<bigint>, places array<int>")
     def known(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         head, logs, seen, classes = shipped.value
         place = dict(zip(head, range(len(head))))
-        logs, seen, classes = np.append(logs, 0.0), np.append(seen, False), np.append(classes, 0)
+        logs, seen, classes = np.append(logs, 0.0), np.append(seen, False), np.append(classes, np.uint8(0))
         for texts in batches:
             rows = []
             for text in texts:
                 own = tokens(text)
                 at = np.array(list(map(place.get, own, repeat(-1))), dtype=np.int64)
-                steps, rest = classes[at], []
-                for i in np.flatnonzero(at < 0).tolist():
-                    rest.append(own[i])
-                    steps[i] = unit_class[CLUSTERED_WORDS + ending_group(own[i])]
-                before = np.concatenate([[CLASSES - 1], steps[:-1]])
-                rows.append((len(own), int(seen[at].sum()), logs[at].sum(), transition[before, steps].sum() - within[steps].sum(), rest))
-            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "counted", "classes", "rest"])
+                steps, missing = classes[at], np.flatnonzero(at < 0)
+                rest = [own[i] for i in missing.tolist()]
+                steps[missing] = [ending_class[ending_group(w)] for w in rest]
+                rows.append((len(own), int(seen[at].sum()), logs[at].sum(), steps.tobytes(), word_ids(rest), missing.astype(np.int32)))
+            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "counted", "steps", "rest", "places"])
+
+    @F.pandas_udf("double")
+    def by_class(steps: pd.Series, places: pd.Series, found: pd.Series) -> pd.Series:
+        sums = []
+        for own, at, learnt in zip(steps, places, found):
+            own = np.frombuffer(own, np.uint8).copy()
+            if at is not None:
+                own[at] = learnt
+            sums.append(transition[np.concatenate([[CLASSES - 1], own[:-1]]), own].sum() - within[own].sum())
+        return pd.Series(sums, dtype=float)
 
     held = "row of the scored text"
     partly = (
-        df.select(F.struct(*keep).alias(held), known(text_of(text_col)).alias("k"))
-        .select(held, "k.n_tokens", "k.n_known", "k.counted", "k.classes", F.transform("k.rest", lambda w: F.xxhash64(w)).alias("rest"))
+        df.select(F.struct(*keep).alias(held), known(text_of(text_col)).alias("k")).select(held, "k.*")
         .withColumn("row", F.monotonically_increasing_id()).checkpoint()
     )
     looked_up = (
-        partly.select("row", F.explode("rest").alias("word_id")).join(model.counts, "word_id")
-        .groupBy("row").agg(F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_counted"))
+        partly.select("row", F.explode(F.arrays_zip("rest", "places")).alias("r")).select("row", F.col("r.rest").alias("word_id"), "r.places")
+        .join(model.words, "word_id").groupBy("row").agg(
+            F.count(F.lit(1)).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_counted"),
+            F.collect_list(F.struct("places", "class")).alias("learnt"),
+        )
     )
     counted = F.col("counted") + F.coalesce("more_counted", F.lit(0.0))
-    return partly.drop("rest").join(looked_up, "row", "left").select(
+    return partly.drop("rest", "places").join(looked_up, "row", "left").select(
         f"`{held}`.*", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         (counted - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
-        (counted + F.col("classes")).alias("score"),
+        (counted + by_class("steps", "learnt.places", "learnt.class")).alias("score"),
     )
 
 

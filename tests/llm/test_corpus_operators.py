@@ -273,6 +273,19 @@ def test_language_model_counts_exactly_and_beats_word_counts(spark, odd, odd_row
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_rare_words_get_classes_from_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "HEAD_WORDS", 20)
+    monkeypatch.setattr(language_model, "CLUSTERED_WORDS", 10)
+    rng = random.Random(11)  # nouns and verbs are made up and share their endings
+    endings = [a + b for a in "abcde" for b in "xyz"]
+    nouns, verbs = ([f"{kind}{i}{rng.choice(endings)}" for i in range(300)] for kind in "nv")
+    texts = [f"the {n} is" for n in nouns] * 3 + [f"they {v} it" for v in verbs] * 3
+    model = language_model.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    tests = [(i, f"the {w} is") for i, w in enumerate([*nouns, *verbs])]
+    got = {r["id"]: r["score"] for r in language_model.score(spark.createDataFrame(tests, "id int, text string"), model, ["id"]).collect()}
+    assert min(got[i] for i in range(300)) > max(got[i] for i in range(300, 600)) + 0.5
+
+
 def test_digests_of_a_known_text(spark, tmp_path):
     spark.createDataFrame([(1, "hello world"), (2, None)], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r["doc_id"]: r for r in byte_pairs.token_digests(spark, str(tmp_path)).collect()}
