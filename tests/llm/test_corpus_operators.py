@@ -205,6 +205,19 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert again.exceptAll(mixing.mix_documents(df)).isEmpty()
 
 
+def test_mix_fills_the_gap_that_a_very_long_document_leaves(spark):
+    sizes = spark.range(6000).select(
+        F.lit("=a").alias("source_key"), F.when(F.col("id") < 5, 300_000).otherwise(400).cast("bigint").alias("size"), "id",
+    ).checkpoint()
+    total = 5 * 300_000 + 5995 * 400
+    targets = spark.createDataFrame([("=a", total, total / 2)], "source_key string, source_size bigint, target double")
+    rows = sizes.withColumn("source", F.lit("a"))
+    for seed in range(4):
+        mixed = mixing.mix(rows, mixing.mixing_plan(sizes, targets, ["id"], seed), ["id"], F.col("size"), seed=seed)
+        taken = mixed.agg(F.sum(F.col("size") * F.col("copies"))).first()[0]
+        assert total / 2 - 400 <= taken <= total / 2
+
+
 def test_url_rules_and_aliases(spark):
     pages = spark.createDataFrame([
         (1, "http://a.example.org/es/x", None), (2, "https://B.Example.com/en/1", None), (3, "http://c.net/1#top", None), (4, None, None),
