@@ -30,6 +30,8 @@ SENTENCES = {
     10: "This program is free software",
     11: "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     12: "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
+    21: "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version",
+    22: "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     13: "Licensed under CC BY-NC 4.0",
     14: "Licensed under CC BY 4.0",
     15: "Licensed under CC BY-SA 4.0",
@@ -51,6 +53,8 @@ RULES = (
     ("GPL-3.0-only", (9,)),
     ("GPL-3.0-or-later", (10, 11)),
     ("GPL-2.0-or-later", (10, 12)),
+    ("GPL-3.0-or-later", (10, 21)),
+    ("GPL-2.0-or-later", (10, 22)),
     ("CC-BY-NC-4.0", (13,)),
     ("CC-BY-4.0", (14,)),
     ("CC-BY-SA-4.0", (15,)),
@@ -60,6 +64,9 @@ RULES = (
 )
 
 _END = "\u0001"
+# Sentences end at punctuation before a gap, and at a line that is blank but for comment signs.
+_MARKS = r"[.!?;:]+(?=\s|$)"
+_STOP = _MARKS + r"|\n[ \t\r#*/;%!-]*(?=\n)"
 
 
 def normal_form(sentence: str) -> str:
@@ -67,6 +74,21 @@ def normal_form(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+def _parts() -> dict[str, int]:
+    """Identifier by normalised sentence, each cut like the texts; what follows the first cut is numbered from 1000 on."""
+    found: dict[str, int] = {}
+    for number, text in SENTENCES.items():
+        for k, part in enumerate(filter(None, map(normal_form, re.split(_STOP, text)))):
+            found.setdefault(part, number + 1000 * k)
+    return found
+
+
+def _rule(numbers: tuple[int, ...]) -> tuple[int, ...]:
+    """A rule's run with every sentence replaced by its parts."""
+    known = _parts()
+    return tuple(known[part] for n in numbers for part in filter(None, map(normal_form, re.split(_STOP, SENTENCES[n]))))
+
+
 def _sentences(text: Column, ends: str) -> Column:
     """Normalised sentences of the text, cut where the pattern ``ends`` matches."""
     marked = F.regexp_replace(F.lower(text), ends, _END)
@@ -75,7 +97,7 @@ def _sentences(text: Column, ends: str) -> Column:
 
 def _known(sentences: Column) -> Column:
     """Identifiers of the known sentences in their order."""
-    forms = {normal_form(text): number for number, text in SENTENCES.items()}
+    forms = _parts()
     table = F.create_map(*[F.lit(x) for pair in forms.items() for x in pair])
     trimmed = F.transform(sentences, F.trim)
     return F.transform(F.filter(trimmed, lambda s: s.isin(*forms)), lambda s: F.element_at(table, s))
@@ -89,9 +111,9 @@ def _licences(numbers: Column) -> Column:
     joined = F.concat(F.lit(","), F.array_join(F.transform(numbers, lambda n: n.cast("string")), ","), F.lit(","))
 
     def match(run: Column) -> Column:
-        found = []
-        for name, wanted in RULES:
-            longer = [other for _, other in RULES if len(other) > len(wanted) and set(wanted) <= set(other)]
+        found, rules = [], [(name, _rule(numbers)) for name, numbers in RULES]
+        for name, wanted in rules:
+            longer = [other for _, other in rules if len(other) > len(wanted) and set(wanted) <= set(other)]
             hit = run.rlike(_run(wanted))
             for other in longer:
                 hit = hit & ~run.rlike(_run(other))
@@ -110,8 +132,7 @@ def scan_licences(df: DataFrame, text_col: str = "text") -> DataFrame:
     Input columns named like an output are replaced; every row stays.
     """
     text = text_of(text_col)
-    stop = r"[.!?;:]+(?=\s|$)|\n\s*\n"
-    wrapped, lines = _known(_sentences(text, stop)), _known(_sentences(text, stop + r"|\n"))
+    wrapped, lines = _known(_sentences(text, _STOP)), _known(_sentences(text, _STOP + r"|\n"))
     either = F.struct(wrapped.alias("wrapped"), lines.alias("lines"))
     held = "licence sentences by cut"
     both = F.col(f"`{held}`")

@@ -242,6 +242,19 @@ def test_licences_by_sentence_rules(spark):
     assert {r["id"]: r["licences"] for r in got} == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: [], 6: ["Apache-2.0", "CC-BY-NC-4.0"]}
 
 
+def test_licences_in_usual_notices_and_commented_headers(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.")
+    mit = "Copyright (c) X\n\n" + licences.SENTENCES[3].replace(", to deal", ", to\ndeal") + ":\n\n" + licences.SENTENCES[4].replace("shall be", "shall\nbe") + "."
+    texts = {1: gpl.format(2), 2: gpl.format(3)}
+    for i, sign in enumerate(["#", " *", "//"]):
+        texts[10 + i] = "\n".join(f"{sign} {line}".rstrip() for line in mit.split("\n"))
+        texts[20 + i] = "\n".join(f"{sign} {line}".rstrip() for line in ("Copyright (c) X\n\n" + gpl.format(2)).split("\n"))
+    got = licences.scan_licences(spark.createDataFrame(list(texts.items()), "id int, text string")).collect()
+    want = {1: ["GPL-2.0-or-later"], 2: ["GPL-3.0-or-later"]} | {10 + i: ["MIT"] for i in range(3)} | {20 + i: ["GPL-2.0-or-later"] for i in range(3)}
+    assert {r["id"]: r["licences"] for r in got} == want
+
+
 def test_toxic_terms_are_learnt_and_found_in_disguise(spark):
     rng = random.Random(8)  # the insults are made up for the test
     rows = [(sentence(rng, 80) + (" you zorble " + rng.choice(["grumfit", "snarkel"]) if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
