@@ -46,6 +46,16 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def tokens_by_id(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes that each token id stands for; all that decoding needs."""
+    pairs = (line.split() for line in rank_file.splitlines() if line)
+    return {int(rank): base64.b64decode(token) for token, rank in pairs}
+
+
+def decode(packed: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
+
+
 class _Pieces(dict):
     """Packed token ids by piece of text, filled on demand."""
 
@@ -62,20 +72,21 @@ class _Pieces(dict):
 
 
 class BytePairCodec:
-    """Encodes and decodes one text at a time with a fixed vocabulary."""
+    """Encodes and decodes one text at a time with a fixed vocabulary.
+
+    It remembers at most REMEMBERED pieces, of under 100 characters each, and as many token pairs.
+    """
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> None:
-        pairs = (line.split() for line in rank_file.splitlines() if line)
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ids.items()}
+        self.tokens = tokens_by_id(rank_file)
+        self.ids = {token: rank for rank, token in self.tokens.items()}
         self.split = regex.compile(pattern)
         self.automaton = ahocorasick.Automaton()
         for token in self.ids:
             self.automaton.add_word(token.decode("latin-1"), token)
         self.automaton.make_automaton()
         self.longest_token = max(map(len, self.ids))
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
-        self.prefixes: dict[str, bytes] = {}
+        self.neighbours: dict[int, bool] = {}
         self.shorter: dict[bytes, bytes | None] = {}
         self.pieces = _Pieces(self.encode_piece)
 
@@ -85,7 +96,6 @@ class BytePairCodec:
         Which tokens may be neighbours is small and the dearest to work out, so it stays.
         """
         self.pieces.clear()
-        self.prefixes.clear()
 
     def merge(self, piece: bytes) -> list[bytes]:
         """Plain merging, lowest rank first; used on the few bytes of a token pair."""
@@ -100,9 +110,12 @@ class BytePairCodec:
 
     def compatible(self, left: bytes, right: bytes) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens back."""
-        if len(self.neighbours) >= REMEMBERED:
-            self.neighbours.clear()
-        fits = self.neighbours[left, right] = self.merge(left + right) == [left, right]
+        pair = self.ids[left] << 32 | self.ids[right]
+        fits = self.neighbours.get(pair)
+        if fits is None:
+            if len(self.neighbours) >= REMEMBERED:
+                self.neighbours.clear()
+            fits = self.neighbours[pair] = self.merge(left + right) == [left, right]
         return fits
 
     def next_shorter(self, token: bytes) -> bytes | None:
@@ -112,36 +125,23 @@ class BytePairCodec:
             self.shorter[token] = next((p for p in prefixes if p in self.ids), None)
         return self.shorter[token]
 
-    def longest_prefix(self, rest: str) -> bytes:
-        """The longest token that the remaining text starts with."""
-        if len(self.prefixes) >= REMEMBERED:
-            self.prefixes.clear()
-        token = self.prefixes[rest] = next(self.automaton.iter_long(rest))[1]
-        return token
-
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.ids:
             return [self.ids[piece]]
         text, width = piece.decode("latin-1"), self.longest_token
-        prefixes, neighbours = self.prefixes, self.neighbours
         taken: list[bytes] = []
         dead = bytearray(len(text) + 1)
         at, last = 0, None
         while at < len(text):
-            rest = text[at : at + width]
-            token = prefixes.get(rest) or self.longest_prefix(rest)
+            token = next(self.automaton.iter_long(text[at : at + width]))[1]
             while True:
                 if token is None:  # nothing fits here: give up this position and shorten the token before it
                     dead[at] = 1
                     token = taken.pop()
                     at -= len(token)
                     last = taken[-1] if taken else None
-                elif not dead[at + len(token)]:
-                    if last is None:
-                        break
-                    fits = neighbours.get((last, token))
-                    if fits or (fits is None and self.compatible(last, token)):
-                        break
+                elif not dead[at + len(token)] and (last is None or self.compatible(last, token)):
+                    break
                 token = self.next_shorter(token)
             taken.append(token)
             at += len(token)
@@ -156,7 +156,7 @@ class BytePairCodec:
         return b"".join(map(self.pieces.__getitem__, pieces))
 
     def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
+        return decode(packed, self.tokens)
 
 
 _codecs: dict[str, BytePairCodec] = {}
@@ -182,23 +182,31 @@ def encode_texts(
     ids_col: str = "token_ids",
     count_col: str = "n_tokens",
     pattern: str = SPLIT_PATTERN,
+    decoded_col: str | None = None,
 ) -> DataFrame:
     """Add the packed token ids of each whole text and their number.
 
+    With ``decoded_col``, the ids are decoded again at once, by the same worker,
+    and the bytes are added under that name: a check of the round trip.
+
     A null text counts as empty and has no tokens.  Input columns that are
     named like an output column are replaced; all others, and every row, stay.
     """
     key, ranks = _shipped(df.sparkSession, rank_path, pattern)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(key, ranks, pattern)
         for texts in batches:
-            yield pd.Series([codec.encode(text) for text in texts], dtype=object)
+            ids = [codec.encode(text) for text in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": list(map(codec.decode, ids)) if decoded_col else None}, dtype=object)
         codec.forget()
 
-    encoded = df.withColumn(ids_col, encode(text_of(text_col)))
-    return encoded.withColumn(count_col, (F.octet_length(ids_col) / 4).cast("bigint"))
+    columns = [c for c in df.columns if c not in {ids_col, count_col, decoded_col}]
+    encoded = df.withColumn("_encoded", encode(text_of(text_col))).select(
+        *columns, F.col("_encoded.ids").alias(ids_col), (F.octet_length("_encoded.ids") / 4).cast("bigint").alias(count_col), F.col("_encoded.decoded").alias("_decoded")
+    )
+    return encoded.withColumnRenamed("_decoded", decoded_col) if decoded_col else encoded.drop("_decoded")
 
 
 def decode_tokens(
@@ -206,18 +214,17 @@ def decode_tokens(
     rank_path: str,
     ids_col: str = "token_ids",
     out_col: str = "decoded",
-    pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
     """Add the bytes that the packed token ids stand for; null ids give empty bytes."""
-    key, ranks = _shipped(df.sparkSession, rank_path, pattern)
+    ranks = df.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(key, ranks, pattern)
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = tokens_by_id(ranks.value)
         for packed in batches:
-            yield pd.Series([codec.decode(ids) for ids in packed], dtype=object)
+            yield pd.Series([decode(ids, tokens) for ids in packed], dtype=object)
 
-    return df.withColumn(out_col, decode(F.coalesce(F.col(ids_col), F.lit(b""))))
+    return df.withColumn(out_col, decoded(F.coalesce(F.col(ids_col), F.lit(b""))))
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -229,8 +236,7 @@ def token_digests(spark: SparkSession, data_dir: str, rank_path: str | None = No
     """Token count and digests of the ids and of the decoded bytes for every document."""
     path = rank_path or vocabulary_path()
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_tokens(encode_texts(documents, path), path)
-    return decoded.select(
+    return encode_texts(documents, path, decoded_col="decoded").select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
