@@ -16,25 +16,31 @@ import numpy as np
 
 SHARDS = 256
 # Slots for each key of a level: more slots take more memory and fewer levels.
-ROOM = 1.5
+ROOM = 2.5
 
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
-    """32 well-mixed bits of each key, another set of them for each seed."""
+    """64 well-mixed bits of each key, another set of them for each seed."""
     x = keys.astype(np.uint64) + np.uint64((seed * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % 2**64)
     x ^= x >> np.uint64(31)
     x *= np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(29)
     x *= np.uint64(0x94D049BB133111EB)
-    return x >> np.uint64(32)
+    x ^= x >> np.uint64(32)
+    return x
 
 
 def shard_of(keys: np.ndarray) -> np.ndarray:
-    return (_mixed(keys, 0) % np.uint64(SHARDS)).astype(np.int64)
+    return _shards(_mixed(keys, 0))
 
 
-def _slots(keys: np.ndarray, level: int, size) -> np.ndarray:
-    return ((_mixed(keys, level + 1) * np.asarray(size, dtype=np.uint64)) >> np.uint64(32)).astype(np.int64)
+def _shards(mixed: np.ndarray) -> np.ndarray:
+    return (mixed % np.uint64(SHARDS)).astype(np.int64)
+
+
+def _slots(mixed: np.ndarray, size) -> np.ndarray:
+    """A slot below each size, from the bits that don't choose the shard."""
+    return ((mixed >> np.uint64(32)) * np.asarray(size, dtype=np.uint64) >> np.uint64(32)).astype(np.int64)
 
 
 def build_shard(keys: np.ndarray) -> tuple[list[int], bytes, np.ndarray]:
@@ -43,7 +49,7 @@ def build_shard(keys: np.ndarray) -> tuple[list[int], bytes, np.ndarray]:
     rest = np.asarray(keys, dtype=np.int64)
     while len(rest):
         size = 64 * int(np.ceil(ROOM * len(rest) / 64))
-        slot = _slots(rest, len(sizes), size)
+        slot = _slots(_mixed(rest, len(sizes)), size)
         alone = np.bincount(slot, minlength=size) == 1
         stays = alone[slot]
         sizes.append(size)
@@ -79,9 +85,11 @@ class PerfectHash:
 
     def index(self, keys: np.ndarray) -> np.ndarray:
         found = np.full(len(keys), -1)
-        shard, rest = shard_of(keys), np.arange(len(keys))
+        mixed, rest = _mixed(keys, 0), np.arange(len(keys))
+        shard = _shards(mixed)
         for level in range(len(self.starts)):
-            slot = self.starts[level][shard] + _slots(keys, level, self.sizes[level][shard])
+            mixed = _mixed(keys, level) if level else mixed
+            slot = self.starts[level][shard] + _slots(mixed, self.sizes[level][shard])
             word, bit = self.words[slot >> 6], (slot & 63).astype(np.uint64)
             hit = (word >> bit) & np.uint64(1) == 1
             below = word[hit] & ((np.uint64(1) << bit[hit]) - np.uint64(1))

@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -42,6 +44,8 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SLICE_PAIRS = 1 << 22
 # Count vectors that one step of the tree adds up.
 FAN_IN = 16
+# Words whose ids a task remembers, about 100 MB.
+WORDS = 1 << 19
 # Texts that a task holds in encoded or aligned form at a time.
 TEXTS = 256
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -58,17 +62,40 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-@dataclass
 class Tokenizer:
-    """``encode`` gives the ids of many texts; ``tokens`` has the bytes of each id."""
+    """``encode`` gives the ids of a text with a space before it; ``tokens`` has the bytes of each id."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]) -> None:
+        self.encode, self.tokens = encode, tokens
+
+    def packed(self, texts: list[str], kind: str) -> list[bytes]:
+        """The ids of each text; none where they don't give back a space and the text."""
+        return [self._pack(ids, f" {text}", kind) if text else b"" for text, ids in zip(texts, self.encode(texts))]
+
+    def _pack(self, ids: list[int], covered: str, kind: str) -> bytes:
+        whole = b"".join(map(self.tokens.__getitem__, ids)) == covered.encode()
+        return array(np.dtype(kind).char, ids).tobytes() if whole else b""
+
+
+class WordwiseTokenizer(Tokenizer):
+    """For vocabularies in which no token goes on after a space: words are encoded once and remembered.
+
+    A word here is a run of spaces with what follows up to the next space.  At most
+    WORDS of them, or those of the texts at hand, are held.
+    """
 
-    encode: Callable[[list[str]], list[list[int]]]
-    tokens: list[bytes]
+    words: dict[str, bytes] = {}
 
-    def packed(self, ids: list[int], text: str, kind: str) -> bytes:
-        """The ids of a text; none where they don't give back a space and the text."""
-        whole = text and b"".join(map(self.tokens.__getitem__, ids)) == b" " + text.encode()
-        return np.array(ids, dtype=kind).tobytes() if whole else b""
+    def packed(self, texts: list[str], kind: str) -> list[bytes]:
+        parts = [re.findall(" +[^ ]*", f" {text}") if text else [] for text in texts]
+        new = set().union(*parts) - self.words.keys()
+        if len(self.words) + len(new) > WORDS:
+            self.words, new = {}, set().union(*parts)
+        space = [len(self.tokens) - 1 - self.tokens[::-1].index(b" ")]  # alone, it is a piece and not the byte
+        for word, ids in zip(new, self.encode([word[1:] for word in new])):
+            self.words[word] = self._pack(ids if len(word) > 1 else space, word, kind)
+        packed = [list(map(self.words.__getitem__, words)) for words in parts]
+        return [b"".join(ids) if all(ids) else b"" for ids in packed]
 
 
 def byte_level_tokenizer(definition: bytes) -> Tokenizer:
@@ -87,17 +114,16 @@ def byte_level_tokenizer(definition: bytes) -> Tokenizer:
     tokens = [b""] * (1 + max(ranks.values()))
     for token, i in ranks.items():
         tokens[i] = token
-    return Tokenizer(lambda texts: [coder.encode_ordinary(" " + text) for text in texts], tokens)
+    return Tokenizer(lambda texts: [coder.encode_ordinary(f" {text}") for text in texts], tokens)
 
 
 def piece_tokenizer(model: bytes) -> Tokenizer:
     """A piece vocabulary with byte fallback, which puts a space before each text itself."""
     coder = sentencepiece.SentencePieceProcessor(model_proto=model)
-    tokens = [
-        bytes([int(piece[3:5], 16)]) if coder.is_byte(i) else piece.replace("▁", " ").encode()
-        for i, piece in enumerate(map(coder.id_to_piece, range(coder.get_piece_size())))
-    ]
-    return Tokenizer(lambda texts: coder.encode(texts, num_threads=1), tokens)
+    pieces = list(map(coder.id_to_piece, range(coder.get_piece_size())))
+    tokens = [bytes([int(piece[3:5], 16)]) if coder.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)]
+    wordwise = "▁" in pieces and not any("▁" in piece.lstrip("▁") for piece in pieces)
+    return (WordwiseTokenizer if wordwise else Tokenizer)(lambda texts: coder.encode(texts, num_threads=1), tokens)
 
 
 @dataclass
@@ -177,7 +203,7 @@ def _encode(df: DataFrame, text_col: str, files: tuple[bytes, bytes], keep: list
         both = byte_level_tokenizer(shared.value[0]), piece_tokenizer(shared.value[1])
         for batch in _small(batches):
             texts = [text or "" for text in batch.column(len(keep)).to_pylist()]
-            packed = [[own.packed(ids, text, kind) for ids, text in zip(own.encode(texts), texts)] for own in both]
+            packed = [own.packed(texts, kind) for own in both]
             sound = [bool(a and b) for a, b in zip(*packed)]
             sides = [pa.array([ids if ok else b"" for ids, ok in zip(side, sound)], pa.binary()) for side in packed]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *sides], names=[*keep, "a_ids", "b_ids"])
