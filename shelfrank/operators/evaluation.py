@@ -32,8 +32,8 @@ def predict_from_vectors(
     counted size fits a broadcast; otherwise hot books are salted.
     """
     how = "inner" if cold_start == "drop" else "left"
-    users = user_vectors.select(F.col("user_idx").cast("int").alias("user_idx"), F.col("features").alias("_u"))
-    items = item_vectors.select(F.col("book_id").cast("int").alias("item_id"), F.col("features").alias("_i"))
+    users = user_vectors.select("user_idx", F.col("features").alias("_u"))
+    items = item_vectors.select(F.col("book_id").alias("item_id"), F.col("features").alias("_i"))
     joined = join_catalogue(ratings.join(users, "user_idx", how), items, "user_idx", broadcast_items, how)
     prediction = dot(F.col("_u"), F.col("_i"), rank)
     if cold_start != "drop":

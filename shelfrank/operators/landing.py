@@ -29,17 +29,18 @@ QUARANTINE_COLUMNS = ["src_file", "line_no", "reason", "value"]
 _FIELDS = ["user_id", "book_id", "review_id", "is_read", "rating"]
 
 
-def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_lines(lines: DataFrame, value_col: str = "value", integers: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per landed line; unparseable lines have ``ok`` false and null fields.
 
     ``book_id`` keeps its text whether the JSON held a string or a bare
     integer; ``is_read`` is true only for the JSON literal true; ``rating`` is
-    a JSON number or null.
+    a JSON number or null.  ``integers`` names further fields to read, each
+    null unless it is a JSON integer that fits 64 bits.
     """
     staged = lines.select("src_file", "line_no", F.col(value_col).alias("value")).withColumn(
         "_text", J.strip_line(F.col("value"))
     )
-    staged = J.with_fields(J.with_object(staged, F.col("_text"), "_obj"), "_obj", _FIELDS)
+    staged = J.with_fields(J.with_object(staged, F.col("_text"), "_obj"), "_obj", [*_FIELDS, *integers])
 
     def f(name):
         return F.col(f"_f_{name}"), F.col(f"_f_{name}_kind")
@@ -54,6 +55,7 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         J.as_string(*f("review_id")).alias("review_id"),
         F.when(ok, J.is_true(*f("is_read"))).alias("is_read"),
         J.as_number(*f("rating")).alias("rating"),
+        *[J.as_integer(*f(name)).alias(name) for name in integers],
         "value",
     )
 

@@ -36,7 +36,7 @@ def fit_readers(ratings: DataFrame, items: DataFrame, rank: int = K, reg_param:
     the shuffle, so a very busy reader costs no more than others.
     Output: user_idx, ratings, features.
     """
-    vectors = items.select(F.col("book_id").cast("int").alias("item_id"), F.col("features").cast("array<double>").alias("v"))
+    vectors = items.select(F.col("book_id").alias("item_id"), F.col("features").cast("array<double>").alias("v"))
     known = join_catalogue(ratings, vectors, "user_idx", C.catalogue_fits(items.count(), 2 * rank))
     v, upper = F.col("v"), list(zip(*np.triu_indices(rank)))
     squares = [F.sum(v[int(i)] * v[int(j)]) for i, j in upper]

@@ -83,6 +83,21 @@ QUARANTINE = T.StructType(
     ]
 )
 
+# One current row per shelf entry, with the line that it comes from.
+SHELF_ENTRIES = T.StructType(
+    [
+        T.StructField("review_id", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("book_id", T.StringType()),
+        T.StructField("item_id", T.IntegerType()),
+        T.StructField("is_read", T.BooleanType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("date_updated", T.LongType()),
+        T.StructField("src_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+    ]
+)
+
 # The stored user map as written to CSV.
 USER_MAP = T.StructType(
     [
@@ -103,6 +118,7 @@ HISTORY = T.ArrayType(
 TABLES = {
     "shelf_events": SHELF_EVENTS,
     "shelf_lines": SHELF_LINES,
+    "shelf_changes": SHELF_LINES,
     "reader_ids": READER_IDS,
     "user_vectors": USER_VECTORS,
     "item_vectors": ITEM_VECTORS,

@@ -25,6 +25,10 @@ def shelf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shelf_lines")
 
 
+def shelf_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shelf_changes")
+
+
 def reader_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reader_ids")
 

@@ -129,3 +129,18 @@ def test_quarantine_by_file_matches_brute_force(spark, sf01):
     got = {(r["src_file"], r["reason"]): (r["lines"], r["first_line"], r["last_line"])
            for r in ingest.quarantine_by_file(spark, sf01).collect()}
     assert got == {k: (len(v), min(v), max(v)) for k, v in counts.items()}
+
+
+def test_large_and_deep_lines_are_read(spark):
+    """Made-up lines of unusual size, and literals that JSON doesn't have."""
+    good = ['{"a": "' + "x" * 25_000_000 + '"}', '{"a": ' + "[" * 1100 + "]" * 1100 + "}", '{"user_id": ' + '{"b":' * 1100 + "1" + "}" * 1100 + "}", '{"book_id": ' + "1" * 1100 + "}"]
+    bad = ["{'a': 1}", '{"rating": NaN}', '{"a": ' + "[" * 100_000 + "]" * 100_000 + "}"]
+    rows = [("f", i, line) for i, line in enumerate(good + bad)]
+    found = L.parse_lines(spark.createDataFrame(rows, "src_file string, line_no bigint, value string")).select("line_no", "ok").collect()
+    assert {r["line_no"]: r["ok"] for r in found} == {i: i < len(good) for i in range(len(rows))}
+
+
+def test_last_value_of_a_repeated_book_id_counts(spark):
+    lines = ['{"book_id":1.5,"book_id":2.5}', '{"book_id":1.5,"book_id":"x"}', '{"book_id":"x","book_id":12.0}']
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "src_file string, line_no bigint, value string")
+    assert [r["book_id"] for r in L.parse_lines(df).orderBy("line_no").collect()] == ["2.5", "x", "12.0"]

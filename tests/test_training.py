@@ -140,3 +140,13 @@ def test_predict_with_model_cold_start(spark, scratch):
     assert dropped == [(0, 10, 2.0), (0, 30, 3.0)]
     kept = predict_with_model(model, pairs, "nan").collect()
     assert len(kept) == 3 and math.isnan([r for r in kept if r["user_idx"] == 7][0]["prediction"])
+
+
+def test_books_with_wide_ids_do_no_harm(spark):
+    ratings = spark.createDataFrame([(1, 7, 4.0)], "user_idx int, item_id int, rating double")
+    users = spark.createDataFrame([(1, [2.0]), (2**40, [1.0])], "user_idx bigint, features array<float>")
+    books = spark.createDataFrame([(7, [1.5]), (3_000_000_000, [9.0])], "book_id bigint, features array<float>")
+    for broadcast in (True, False):
+        found = predict_from_vectors(ratings, users, books, rank=1, broadcast_items=broadcast)
+        assert [r["prediction"] for r in found.collect()] == [3.0]
+        assert dict(found.dtypes)["item_id"] == "int"
