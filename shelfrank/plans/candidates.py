@@ -9,6 +9,7 @@ from shelfrank.config import DEFAULT_N_CANDIDATES, DEFAULT_RANK, PROBE_MODULUS,
 from shelfrank.operators import candidates as C
 from shelfrank.operators import interactions as I
 from shelfrank.operators import requests as R
+from shelfrank.operators import similar_readers as S
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.topn import top_n_scores
 from shelfrank.plans.ratings import VALID_READ_ROWS_CTE
@@ -53,6 +54,15 @@ def _candidates_for(spark: SparkSession, data_dir: str, route: str | None, n: in
     )
 
 
+def similar_reader_candidates(spark: SparkSession, data_dir: str, n: int = N) -> DataFrame:
+    """The 1,000 best books per cold request by readers with similar ratings, an alternative to fold-in."""
+    ensure_checkpoint_dir(spark)
+    requests = R.decode_requests(tables.request_records(spark, data_dir)).checkpoint()
+    cold = R.route_requests(requests, tables.user_vectors(spark, data_dir)).where(F.col("route") == R.ROUTE_COLD)
+    history = R.history_vector(R.explode_history(cold))
+    return S.similar_reader_candidates(history, tables.shelf_events(spark, data_dir), n)
+
+
 def cold_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 best books per cold request from its fold-in vector."""
     return _candidates_for(spark, data_dir, R.ROUTE_COLD).select("request_id", "rank", "book_id", "score")
@@ -336,6 +346,22 @@ COLD_SCORES_SQL = f"""WITH {REQUEST_VECTORS_CTE}
 SELECT q.request_id, i.book_id, list_inner_product(q.features, i.features::DOUBLE[]) AS score
 FROM qvec q CROSS JOIN item_vectors i WHERE q.route = 'cold'"""
 
+# Cosine of every cold request with every reader who shares a book, then the readers' ratings weighted by it.
+SIMILAR_READER_BOOKS_SQL = f"""WITH {DECODED_RECORDS_CTE}, {VALID_READ_ROWS_CTE.strip().replace("valid AS", "read_rows AS", 1)},
+latest AS (SELECT user_id, item_id, arg_max(rating, struct_pack(d := date_updated, r := rating)) AS rating
+           FROM read_rows GROUP BY user_id, item_id),
+ratings AS (SELECT * FROM latest WHERE rating > 0 AND isfinite(rating)),
+asked AS (SELECT h.* FROM history_vec h JOIN routed USING (request_id) WHERE route = 'cold' AND rating > 0 AND isfinite(rating)),
+reader_lengths AS (SELECT user_id, sqrt(sum(rating * rating)) AS length FROM ratings GROUP BY user_id),
+request_lengths AS (SELECT request_id, sqrt(sum(rating * rating)) AS length FROM asked GROUP BY request_id),
+alike AS (SELECT request_id, user_id, sum(a.rating * r.rating) / any_value(q.length) / any_value(u.length) AS similarity
+            FROM asked a JOIN ratings r USING (item_id) JOIN request_lengths q USING (request_id) JOIN reader_lengths u USING (user_id)
+            GROUP BY request_id, user_id),
+scored AS (SELECT request_id, CAST(item_id AS BIGINT) AS book_id, round(sum(similarity * rating), 4) AS score
+           FROM alike JOIN ratings USING (user_id) GROUP BY request_id, item_id)
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, book_id) AS INTEGER) AS rank, book_id, score
+FROM scored QUALIFY rank <= 1000"""
+
 COLD_TOP_BOOKS_SQL = f"WITH {REQUEST_VECTORS_CTE} SELECT request_id, rank, book_id, score FROM top WHERE route = 'cold'"
 
 WARM_TOP_BOOKS_SQL = f"WITH {REQUEST_VECTORS_CTE} SELECT request_id, rank, book_id, score FROM top WHERE route = 'warm'"
