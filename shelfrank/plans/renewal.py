@@ -15,6 +15,7 @@ from shelfrank.operators import candidates as C
 from shelfrank.operators import interactions as I
 from shelfrank.operators import requests as R
 from shelfrank.operators import user_map as U
+from shelfrank.operators.bootstrap import rmse_error_bars
 from shelfrank.operators.evaluation import predict_from_vectors, scored_rows, with_split
 from shelfrank.operators.skew import join_catalogue
 from shelfrank.operators.topn import top_n_scores
@@ -84,13 +85,9 @@ def _vectors(factors: DataFrame, name: str) -> DataFrame:
     return factors.select(F.col("id").cast("bigint").alias(name), "features")
 
 
-def promote_retrained_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Compare a newly trained model with the stored one and put it into service only if it is better.
-
-    Both are judged on the held-out ratings that both can score.  If the new
-    model has the lower error, it is refitted on all ratings and replaces the
-    model in ``model_dir``; otherwise nothing there changes.
-    """
+def judged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings with the predictions of a newly trained and of the stored model, where both can score."""
+    ensure_checkpoint_dir(spark)
     split = with_split(encoded_rows(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     model = train_als(split.where("split = 'train'"), AlsParams())
     judged = split.where("split = 'test'").select("user_idx", "item_id", "rating")
@@ -100,10 +97,27 @@ def promote_retrained_model(spark: SparkSession, data_dir: str, model_dir: str |
     ):
         fits = C.catalogue_fits(items.count(), K)
         judged = predict_from_vectors(judged, users, items, "drop", K, fits).withColumnRenamed("prediction", name)
+    judged = judged.checkpoint()
+    split.unpersist()
+    return judged
+
+
+def promote_retrained_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, clear_win: bool = False
+) -> DataFrame:
+    """Compare a newly trained model with the stored one and put it into service only if it is better.
+
+    Both are judged on the held-out ratings that both can score.  If the new
+    model has the lower error, it is refitted on all ratings and replaces the
+    model in ``model_dir``; otherwise nothing there changes.  With ``clear_win``,
+    its error must also be lower in 97.5 % of the draws of ``model_error_bars``.
+    """
+    judged = judged_ratings(spark, data_dir)
     errors = [F.sqrt(F.avg(F.pow(F.col("rating") - F.col(name), 2))).alias(name) for name in ("new", "stored")]
     result = judged.agg(F.count(F.lit(1)).alias("n"), *errors).first()
-    split.unpersist()
     better = result["n"] > 0 and result["new"] < result["stored"]
+    if better and clear_win:
+        better = rmse_error_bars(judged).where("measure = 'difference'").first()["high"] < 0
     if better:
         path = model_dir or fresh_work_dir(spark, "model")
         save_model(train_als(encode_ratings(spark, data_dir), AlsParams()), path, overwrite=True)
@@ -112,6 +126,11 @@ def promote_retrained_model(spark: SparkSession, data_dir: str, model_dir: str |
     return spark.createDataFrame(rows, "model string, n_scored bigint, rmse double, serving boolean")
 
 
+def model_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of a new and of the stored model and their difference, with the range that chance allows."""
+    return rmse_error_bars(judged_ratings(spark, data_dir))
+
+
 def holdout_recall_by_route(spark: SparkSession, data_dir: str, n: int = DEFAULT_N_CANDIDATES) -> DataFrame:
     """How many held-out books the ``n`` candidates recover, by trained vector and by fold-in, next to chance.
 
