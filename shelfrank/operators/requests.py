@@ -16,6 +16,7 @@ from shelfrank.functions import json_fields as J
 from shelfrank.functions.rows import rows_where
 from shelfrank.functions.text import is_utf8, utf8_or_null
 from shelfrank.functions.timeutil import utc_hour
+from shelfrank.operators.skew import join_dimension
 
 # Reject reasons, in the order they are tested.
 BAD_KEY = "bad_key"
@@ -153,18 +154,25 @@ def history_vector(history_rows: DataFrame) -> DataFrame:
     )
 
 
-def match_history(history: DataFrame, items: DataFrame) -> DataFrame:
-    """History rows whose book is in the catalogue (``items.book_id``)."""
-    return history.join(
-        items.select(F.col("book_id").alias("item_id")), "item_id", "left_semi"
-    ).select("request_id", "item_id", "rating")
+def match_history(history: DataFrame, items: DataFrame, broadcast: bool = False) -> DataFrame:
+    """History rows whose book is in the catalogue (``items.book_id``).
+
+    ``broadcast`` says that the catalogue's ids fit a broadcast; otherwise a
+    book that is in very many histories is spread over several tasks.
+    """
+    known = items.select(F.col("book_id").alias("item_id"))
+    return join_dimension(history, known, "item_id", "request_id", broadcast, "inner").select("request_id", "item_id", "rating")
 
 
-def route_requests(requests: DataFrame, user_vectors: DataFrame) -> DataFrame:
-    """Attach ``route``: warm when the model holds a vector for the user, else cold."""
+def route_requests(requests: DataFrame, user_vectors: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Attach ``route``: warm when the model holds a vector for the user, else cold.
+
+    ``broadcast`` says that the known users' ids fit a broadcast; otherwise a
+    user with very many requests is spread over several tasks.
+    """
     known = user_vectors.select(F.col("user_idx"), F.lit(True).alias("_known"))
     return (
-        requests.join(known, "user_idx", "left")
+        join_dimension(requests, known, "user_idx", "request_id", broadcast, "left")
         .withColumn("route", F.when(F.col("_known"), F.lit(ROUTE_WARM)).otherwise(F.lit(ROUTE_COLD)))
         .drop("_known")
     )

@@ -109,7 +109,7 @@ def _merge(best, new, n: int):
 
 def _score_pairs(
     n: int, rank: int, carry: list[str], out_schema: pa.Schema, single: bool = False, merge: bool = False,
-    lists: bool = False,
+    lists: bool = False, ordered: bool = True,
 ):
     """Arrow kernel over (query block, item block) rows.
 
@@ -156,6 +156,10 @@ def _score_pairs(
         step = max(1, _MAX_SCORE_CELLS // max(1, len(book_ids)))
         for s in range(0, query_mat.shape[0], step):
             e = min(query_mat.shape[0], s + step)
+            if not ordered:  # every score is wanted, so there is nothing to select
+                scores = query_mat[s:e] @ item_mat.T
+                yield s, e, np.broadcast_to(book_ids, scores.shape), scores
+                continue
             if single:
                 cols, vals = _top_n_single(query_mat[s:e], item_mat, n)
             else:
@@ -342,7 +346,7 @@ def top_n_scores(
             key_fields + [pa.field(item_id, pa.int64()), pa.field("score", pa.float64()), pa.field("rank", pa.int32())]
         )
     scored = pairs.select("_qb", "queries", "items").mapInArrow(
-        _score_pairs(n, rank, carry, arrow_schema, single=(precision == "single"), merge=merge, lists=emit_lists),
+        _score_pairs(n, rank, carry, arrow_schema, single=(precision == "single"), merge=merge, lists=emit_lists, ordered=ranked),
         list_struct if emit_lists else out_struct,
     )
     if emit_lists:

@@ -13,7 +13,7 @@ from shelfrank.operators import similar_readers as S
 from shelfrank.operators.numbering import number_rows
 from shelfrank.operators.topn import top_n_scores
 from shelfrank.plans.ratings import VALID_READ_ROWS_CTE
-from shelfrank.plans.requests import DECODED_RECORDS_CTE
+from shelfrank.plans.requests import DECODED_RECORDS_CTE, cold_history, decoded_once
 from shelfrank.session import ensure_checkpoint_dir, fresh_work_dir
 from shelfrank.sources import tables
 
@@ -39,7 +39,8 @@ def fold_in_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every catalogue book for every cold request."""
-    return C.fold_in_scores(fold_in_vectors(spark, data_dir), tables.item_vectors(spark, data_dir), K)
+    ensure_checkpoint_dir(spark)
+    return C.fold_in_scores(fold_in_vectors(spark, data_dir).checkpoint(), tables.item_vectors(spark, data_dir), K)
 
 
 def _candidates_for(spark: SparkSession, data_dir: str, route: str | None, n: int = N) -> DataFrame:
@@ -56,11 +57,7 @@ def _candidates_for(spark: SparkSession, data_dir: str, route: str | None, n: in
 
 def similar_reader_candidates(spark: SparkSession, data_dir: str, n: int = N) -> DataFrame:
     """The 1,000 best books per cold request by readers with similar ratings, an alternative to fold-in."""
-    ensure_checkpoint_dir(spark)
-    requests = R.decode_requests(tables.request_records(spark, data_dir)).checkpoint()
-    cold = R.route_requests(requests, tables.user_vectors(spark, data_dir)).where(F.col("route") == R.ROUTE_COLD)
-    history = R.history_vector(R.explode_history(cold))
-    return S.similar_reader_candidates(history, tables.shelf_events(spark, data_dir), n)
+    return S.similar_reader_candidates(cold_history(spark, data_dir), tables.shelf_events(spark, data_dir), n)
 
 
 def cold_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +169,8 @@ def approx_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_user_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top books for the distinct users named in valid requests, stored vectors only."""
-    users = R.decode_requests(tables.request_records(spark, data_dir)).select("user_idx").distinct()
-    queries = tables.user_vectors(spark, data_dir).join(users, "user_idx", "left_semi")
+    users = decoded_once(spark, data_dir).select("user_idx").distinct()
+    queries = tables.user_vectors(spark, data_dir).join(users, "user_idx", "left_semi").checkpoint()
     return top_n_scores(
         _user_queries(queries), tables.item_vectors(spark, data_dir), N, query_id="user_idx", rank=K
     ).select("user_idx", "rank", "book_id", "score")
@@ -192,6 +189,7 @@ def recommend_unfactored_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Per (reader, book) the rating of the latest update wins (ties: higher rating).
     """
+    ensure_checkpoint_dir(spark)
     readers = tables.reader_ids(spark, data_dir).join(
         tables.user_vectors(spark, data_dir).select("user_idx"), "user_idx", "left_anti"
     )
@@ -205,7 +203,7 @@ def recommend_unfactored_users(spark: SparkSession, data_dir: str) -> DataFrame:
     n_items = items.count()
     vectors = C.fold_in_vectors(
         readers.select("user_idx"), history, items, K, key="user_idx", broadcast=C.catalogue_fits(n_items, K)
-    )
+    ).checkpoint()
     return top_n_scores(vectors, items, N, query_id="user_idx", rank=K, n_items=n_items).select(
         "user_idx", "rank", "book_id", "score"
     )

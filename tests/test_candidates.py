@@ -12,6 +12,7 @@ import pytest
 from shelfrank.operators import candidates as C
 from shelfrank.operators import requests as R
 from shelfrank.operators.topn import top_n_scores
+from shelfrank.plans import candidates
 from tests import brute_force as ref
 
 TS = dt.datetime(2024, 6, 1)
@@ -166,3 +167,10 @@ def test_salted_join_spreads_hot_keys(spark):
     assert sorted(tuple(r) for r in joined.select("rid", "k", "v").collect()) == sorted(
         tuple(r) for r in plain.select("rid", "k", "v").collect()
     )
+
+
+def test_positions_become_ranked_books(spark):
+    scores = spark.createDataFrame([(0, 1.5), (1, 2.5), (2, 2.5), (3, 0.5), (8, 9.0)], "item_pos bigint, score double")
+    index = spark.createDataFrame([(30, 0), (20, 1), (10, 2), (40, 3)], "book_id bigint, item_pos bigint")
+    found = candidates.resolve_item_ids(scores, index, n=3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, 10, 2.5), (2, 20, 2.5), (3, 30, 1.5)]

@@ -110,3 +110,15 @@ def test_routing_keeps_repeated_users_apart(spark):
 def test_rejects_by_hour(spark):
     summary = R.rejects_by_hour(R.reject_requests(_records(spark)))
     assert summary.select(F.sum("rejects")).first()[0] == R.reject_requests(_records(spark)).count()
+
+
+def test_busy_users_and_common_books_join_the_same_way_when_spread(spark):
+    requests = spark.createDataFrame([(f"q{i}", 7 if i % 3 else i) for i in range(60)], "request_id string, user_idx bigint")
+    users = spark.createDataFrame([(7,), (9,), (12,)], "user_idx bigint")
+    history = spark.createDataFrame([(f"q{i}", 1 if i % 2 else i, 4.0) for i in range(60)], "request_id string, item_id bigint, rating double")
+    books = spark.createDataFrame([(1,), (4,), (99,)], "book_id bigint")
+    for broadcast in (True, False):
+        routes = {r["request_id"]: r["route"] for r in R.route_requests(requests, users, broadcast).collect()}
+        assert routes == {f"q{i}": "warm" if i % 3 or i in (9, 12) else "cold" for i in range(60)}
+        matched = R.match_history(history, books, broadcast).collect()
+        assert sorted(r["request_id"] for r in matched) == sorted(f"q{i}" for i in range(60) if i % 2 or i == 4)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import AlsParams
 from shelfrank.operators.evaluation import predict_from_vectors, rmse, with_fold, with_split
-from shelfrank.operators.training import cross_validate, factor_rows, summarise_grid, train_als
+from shelfrank.operators.training import cross_validate, factor_rows, holdout_metrics, summarise_grid, train_als
 from shelfrank.sources.models import ModelExistsError, load_model, save_model, write_factor_model
 
 
@@ -150,3 +150,12 @@ def test_books_with_wide_ids_do_no_harm(spark):
         found = predict_from_vectors(ratings, users, books, rank=1, broadcast_items=broadcast)
         assert [r["prediction"] for r in found.collect()] == [3.0]
         assert dict(found.dtypes)["item_id"] == "int"
+
+
+def test_holdout_error_is_that_of_the_rows_both_sides_know(spark):
+    """A model that gives every made-up rating back exactly, but for one held-out row."""
+    train = spark.createDataFrame([(u, i, float(u * i)) for u in (1, 2) for i in (1, 2)], "user_idx int, item_id int, rating double")
+    model = train_als(train, AlsParams(rank=2, max_iter=10, reg_param=0.001))
+    test = spark.createDataFrame([(1, 1, 1.0), (2, 2, 6.0), (9, 1, 5.0), (1, 9, 5.0)], "user_idx int, item_id int, rating double")
+    found = holdout_metrics(model, train, test).first().asDict()
+    assert math.isclose(found["rmse"], math.sqrt((0 + 4) / 2), abs_tol=0.05)
