@@ -1,16 +1,13 @@
-"""Near-duplicate vectors by a pigeonhole join over subspaces.
+"""Near-duplicate vectors by a range join of cells around pivots.
 
-Unit vectors whose cosine is at least c differ by a squared distance of at most
-2 - 2c.  After a random rotation the dimensions are split into blocks, and in at
-least one block such a pair stays within that block's share of the distance.
-Every block is therefore joined on its own by range:
+Unit vectors whose cosine is at least c are no further apart than sqrt(2 - 2c).
 
-* Pivots cut the block's subspace into cells.  A vector belongs to the cell of
-  its nearest pivot and visits each cell whose border is within the range, so
-  no pair in range is missed.
-* Cells meet in tiles of bounded size.  A pair in range is then verified with
-  the exact cosine of the full vectors, and counted in the first block that
-  proposes it.
+* Pivots cut the space into cells.  A vector belongs to the cell of its nearest
+  pivot and visits each earlier cell whose border is within that range, so a
+  pair in range meets in exactly one cell.
+* The vectors of a cell meet in tiles of bounded size.  Half of the dimensions
+  and the length of the rest bound a cosine from above; only pairs that this
+  bound lets through are verified with the exact cosine of the full vectors.
 
 Tiles return one row for each vector, not pairs, and equal vectors are one item
 with a count from the start.  On vectors without any structure the cells prune
@@ -23,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.components import linked_classes
@@ -31,11 +28,12 @@ from shelfrank.llm.text import read_table
 from shelfrank.session import ensure_checkpoint_dir
 
 SIMILARITY = 0.9
-BLOCKS = 4
-TILE_VECTORS = 16384
+TILE_VECTORS = 65536
 MOST_PIVOTS = 4096
-# Rounding allowance on distances that only propose pairs; the cosine itself has none.
-SLACK = 1e-9
+# So many pieces at least, for small tables to use several tasks.
+FEWEST_PIECES = 6
+# Rounding allowance on bounds that only propose pairs, in single precision; the cosine itself has none.
+SLACK = 1e-5
 
 
 def rotation(dimensions: int, seed: int = 42) -> np.ndarray:
@@ -49,104 +47,112 @@ def unit_rows(packed: list[bytes], dimensions: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def home_and_visits(part: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-    """Nearest pivot of each point, and a mask of the cells whose border is within reach."""
-    square = (part**2).sum(1)[:, None] + (pivots**2).sum(1)[None, :] - 2 * part @ pivots.T
-    home = square.argmin(axis=1)
-    apart = np.sqrt(np.maximum(((pivots[home][:, None, :] - pivots[None, :, :]) ** 2).sum(2), 0))
-    excess = square - square[np.arange(len(part)), home][:, None]
-    return home, excess <= 2 * apart * reach + SLACK
+def cells_of(rows: np.ndarray, pivots: np.ndarray, reach: float) -> np.ndarray:
+    """A mask of the cells that each unit vector takes part in; the last of them is its home."""
+    cosine = rows @ pivots.T
+    home = cosine.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
+    near = cosine[np.arange(len(rows)), home][:, None] - cosine <= apart * reach + SLACK
+    return near & (np.arange(len(pivots)) <= home[:, None])
 
 
-def _cells(items: DataFrame, dimensions: int, pivots: list[np.ndarray], turn: np.ndarray, reach: float) -> DataFrame:
-    """(item, copies, vector, block, cell, home) for each cell a vector belongs to or visits."""
-    cuts = np.array_split(np.arange(dimensions), len(pivots))
+def _cells(items: DataFrame, dimensions: int, pivots: np.ndarray, reach: float) -> DataFrame:
+    """(item, copies, vector, cell, home) for each cell a vector belongs to or visits."""
 
-    @F.pandas_udf("array<struct<block:int,cell:int,home:boolean>>")
+    @F.pandas_udf("array<int>")
     def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for packed in batches:
-            out: list[list[dict]] = [[] for _ in packed]
+            out = []
             for at in range(0, len(packed), 256):
-                turned = unit_rows(list(packed[at : at + 256]), dimensions) @ turn
-                for block, (cut, own) in enumerate(zip(cuts, pivots)):
-                    home, near = home_and_visits(turned[:, cut], own, reach)
-                    for row, cell in zip(*np.nonzero(near)):
-                        out[at + row].append({"block": block, "cell": int(cell), "home": bool(home[row] == cell)})
-            yield pd.Series(out)
-
-    return items.withColumn("places", place("vector")).select("item", "copies", "vector", F.inline("places"))
-
-
-def _tiles(cells: DataFrame) -> DataFrame:
-    """Each row once as a home vector and once as a member, for every tile of its cell."""
-    tiles = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / TILE_VECTORS)).cast("int")
-    homes = F.greatest(F.lit(1), F.ceil(F.count_if("home") / TILE_VECTORS)).cast("int")
-    counts = cells.groupBy("block", "cell").agg(tiles.alias("tiles"), homes.alias("homes"))
-    spread = F.xxhash64("item", F.lit("tile"))
-    i, j = F.pmod(spread, F.col("homes")).cast("int"), F.pmod(spread, F.col("tiles")).cast("int")
-    as_home = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda x: F.struct(i.alias("i"), x.alias("j"), F.lit(True).alias("is_home")))
-    as_member = F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda x: F.struct(x.alias("i"), j.alias("j"), F.lit(False).alias("is_home")))
-    both = F.when(F.col("home"), F.concat(as_home, as_member)).otherwise(as_member)
-    return cells.join(counts, ["block", "cell"]).select("block", "cell", "item", "copies", "vector", F.inline(both))
-
-
-def link_tile(
-    home: tuple[np.ndarray, np.ndarray], member: tuple[np.ndarray, np.ndarray],
-    block: int, cuts: list[np.ndarray], turn: np.ndarray, similarity: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (home, member) of linked pairs that this block is the first to propose.
-
-    ``home`` and ``member`` are (items, unit vectors); a pair counts where the
-    home vector has the smaller item.
-    """
-    (own, x), (other, y) = home, member
-    share = (2 - 2 * similarity) / len(cuts) + SLACK
-    turned_x, turned_y = x @ turn, y @ turn
-    a, b = turned_x[:, cuts[block]], turned_y[:, cuts[block]]
-    found = []
-    for at in range(0, len(a), 256):
-        part = a[at : at + 256]
-        square = (part**2).sum(1)[:, None] + (b**2).sum(1)[None, :] - 2 * part @ b.T
-        for rows in np.array_split(np.argwhere((square <= share) & (own[at : at + 256, None] < other[None, :])), 1 + square.size // (1 << 20)):
-            i, j = rows[:, 0] + at, rows[:, 1]
-            linked = np.einsum("ij,ij->i", x[i], y[j]) >= similarity
-            i, j = i[linked], j[linked]
-            for earlier in cuts[:block]:
-                gap = ((turned_x[i][:, earlier] - turned_y[j][:, earlier]) ** 2).sum(1)
-                i, j = i[gap > share], j[gap > share]
-            found.append((i, j))
-    return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
-
-
-def _links(tiles: DataFrame, dimensions: int, turn: np.ndarray, blocks: int, similarity: float) -> DataFrame:
+                out += [np.flatnonzero(row) for row in cells_of(unit_rows(list(packed[at : at + 256]), dimensions), pivots, reach)]
+            yield pd.Series(out, dtype=object)
+
+    placed = items.withColumn("cells", place("vector")).select("item", "copies", "vector", F.explode("cells").alias("cell"), F.array_max("cells").alias("last"))
+    return placed.withColumn("home", F.col("cell") == F.col("last")).drop("last")
+
+
+def _tiles(cells: DataFrame, size: int) -> DataFrame:
+    """Each row once for every tile (i, j) of its cell: home vectors meet each other and the visitors."""
+
+    def pieces(rows: Column) -> Column:
+        return F.ceil(F.count_if(rows) / size).cast("int")
+
+    counts = cells.groupBy("cell").agg(pieces(F.col("home")).alias("homes"), pieces(~F.col("home")).alias("guests"))
+    homes, spread = F.col("homes"), F.xxhash64("item", F.lit("tile"))
+    own = F.pmod(spread, F.when(F.col("home"), homes).otherwise(F.col("guests"))).cast("int")
+
+    def tile(i: Column, j: Column, first: bool) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"), F.lit(first).alias("first"))
+
+    as_first = F.transform(F.sequence(own, homes + F.col("guests") - 1), lambda x: tile(own, x, True))
+    as_second = F.transform(F.filter(F.sequence(F.lit(0), homes), lambda x: x < own), lambda x: tile(x, own, False))
+    as_guest = F.transform(F.filter(F.sequence(F.lit(0), homes), lambda x: x < homes), lambda x: tile(x, homes + own, False))
+    both = F.when(F.col("home"), F.concat(as_first, as_second)).otherwise(as_guest)
+    return cells.join(counts, "cell").select("cell", "item", "copies", "vector", F.inline(both))
+
+
+def bounding_rows(rows: np.ndarray, turn: np.ndarray) -> np.ndarray:
+    """Half of the turned dimensions and the length of the rest: products of such rows are no less than the cosine."""
+    turned = rows @ turn
+    half = (rows.shape[1] + 1) // 2
+    return np.column_stack([turned[:, :half], np.linalg.norm(turned[:, half:], axis=1)]).astype(np.float32)
+
+
+def linked_pairs(x: np.ndarray, y: np.ndarray | None, turn: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (in x, in y) of the pairs with at least this cosine, some at a time; without y each pair within x once."""
+    bound_x = bounding_rows(x, turn)
+    bound_y = bound_x if y is None else bounding_rows(y, turn)
+    other = x if y is None else y
+    for a in range(0, len(x), 512):
+        for b in range(a if y is None else 0, len(other), 2048):
+            near = np.flatnonzero(bound_x[a : a + 512] @ bound_y[b : b + 2048].T >= similarity - SLACK)
+            for at in range(0, len(near), 1 << 16):
+                i, j = np.divmod(near[at : at + (1 << 16)], len(bound_y[b : b + 2048]))
+                i, j = i + a, j + b
+                if y is None:
+                    i, j = i[i < j], j[i < j]
+                linked = np.einsum("ij,ij->i", x[i], other[j]) >= similarity
+                if linked.any():
+                    yield i[linked], j[linked]
+
+
+def joined_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Groups, named by their first member, after those of each pair (a, b) have become one."""
+    while True:
+        apart = group[a] != group[b]
+        if not apart.any():
+            return group
+        a, b = a[apart], b[apart]
+        lead = np.arange(len(group))
+        np.minimum.at(lead, np.maximum(group[a], group[b]), np.minimum(group[a], group[b]))
+        while not np.array_equal(lead, lead[lead]):
+            lead = lead[lead]
+        group = lead[group]
+
+
+def _links(tiles: DataFrame, dimensions: int, turn: np.ndarray, similarity: float, tasks: int) -> DataFrame:
     """(item, links, leader) for each vector and tile in which it has links."""
-    cuts = np.array_split(np.arange(dimensions), blocks)
 
     def run(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.drop_duplicates(["item", "is_home"])
-        sides = [tile[tile["is_home"]], tile[~tile["is_home"]]]
-        if any(side.empty for side in sides):
-            return pd.DataFrame({"item": [], "links": [], "leader": []}, dtype="int64")
-        (own, x), (other, y) = ((s["item"].to_numpy(), unit_rows(list(s["vector"]), dimensions)) for s in sides)
-        i, j = link_tile((own, x), (other, y), key[0], cuts, turn, similarity)
-        items, place = np.unique(np.concatenate([own[i], other[j]]), return_inverse=True)
-        a, b = place[: len(i)], place[len(i) :]
-        weights = [side["copies"].to_numpy() for side in sides]
-        links = np.zeros(len(items), dtype=np.int64)
-        np.add.at(links, a, weights[1][j])
-        np.add.at(links, b, weights[0][i])
-        group = np.arange(len(items))
-        while True:
-            before = group.copy()
-            np.minimum.at(group, a, before[b])
-            np.minimum.at(group, b, before[a])
-            if np.array_equal(group, before):
-                return pd.DataFrame({"item": items, "links": links, "leader": items[group]})
-
-    return tiles.groupBy("block", "cell", "i", "j").applyInPandas(run, "item bigint, links bigint, leader bigint")
-
-
-def vector_classes(df: DataFrame, id_col: str, vector_col: str, similarity: float = SIMILARITY, blocks: int = BLOCKS) -> DataFrame:
+        tile = tile.sort_values("first", ascending=False, kind="stable")
+        items, copies, start = tile["item"].to_numpy(), tile["copies"].to_numpy(), int(tile["first"].sum())
+        rows = unit_rows(list(tile["vector"]), dimensions)
+        within = key[1] == key[2]
+        links, group, shift = np.zeros(len(items), dtype=np.int64), np.arange(len(items)), 0 if within else start
+        for i, j in linked_pairs(rows[:start], None if within else rows[start:], turn, similarity):
+            j = j + shift
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            group = joined_groups(group, i, j)
+        found = links > 0
+        return pd.DataFrame({"item": items[found], "links": links[found], "leader": items[group[found]]})
+
+    # A stated number of partitions: few bytes are much work here, and would be put into few tasks.
+    dealt = tiles.repartition(tasks, "cell", "i", "j")
+    return dealt.groupBy("cell", "i", "j").applyInPandas(run, "item bigint, links bigint, leader bigint")
+
+
+def vector_classes(df: DataFrame, id_col: str, vector_col: str, similarity: float = SIMILARITY) -> DataFrame:
     """One row for each input row: id_col, n_links, component_id and kept.
 
     n_links counts other rows whose cosine is at least ``similarity``, equal
@@ -174,14 +180,12 @@ def vector_classes(df: DataFrame, id_col: str, vector_col: str, similarity: floa
         .withColumn("vector", pack("values")).drop("values").checkpoint()
     )
     n = items.count()
-    wanted = min(MOST_PIVOTS, 1 + n // TILE_VECTORS)
-    sample = [bytes(r[0]) for r in items.orderBy(F.xxhash64("item")).limit(wanted).select("vector").collect()]
-    turn, blocks = rotation(dimensions), min(blocks, dimensions)
-    turned = unit_rows(sample, dimensions) @ turn
-    pivots = [turned[:, cut] for cut in np.array_split(np.arange(dimensions), blocks)]
+    size = min(TILE_VECTORS, 1 + n // FEWEST_PIECES)
+    pieces = 1 + n // size
     if n:
-        reach = float(np.sqrt((2 - 2 * similarity) / blocks + SLACK))
-        links = _links(_tiles(_cells(items, dimensions, pivots, turn, reach)), dimensions, turn, blocks, similarity).checkpoint()
+        sample = [bytes(r[0]) for r in items.orderBy(F.xxhash64("item")).limit(min(MOST_PIVOTS, pieces)).select("vector").collect()]
+        cells = _cells(items, dimensions, unit_rows(sample, dimensions), float(np.sqrt(2 - 2 * similarity)))
+        links = _links(_tiles(cells, size), dimensions, rotation(dimensions), similarity, pieces * (pieces + 1)).checkpoint()
     else:
         links = items.select("item", F.col("copies").alias("links"), F.col("item").alias("leader"))
     classes = linked_classes(items, links)

@@ -179,6 +179,23 @@ def test_vector_links_equal_comparing_all_pairs(spark, monkeypatch):
     assert vector_duplicates.vector_classes(df.limit(0), "vec_id", "embedding").count() == 0
 
 
+def test_each_near_pair_of_vectors_meets_in_one_cell_only():
+    rng = np.random.default_rng(5)
+    rows = np.repeat(rng.standard_normal((150, 24)), 4, axis=0) + 0.4 * rng.standard_normal((600, 24))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    near = np.triu(rows @ rows.T >= 0.9, 1)
+    member = vector_duplicates.cells_of(rows, rows[::40], math.sqrt(0.2))
+    home = member.shape[1] - 1 - member[:, ::-1].argmax(axis=1)
+    a, b = np.nonzero(near)
+    meet = member[a] & member[b] & ((home[a][:, None] == np.arange(15)) | (home[b][:, None] == np.arange(15)))
+    assert len(a) > 100 and (meet.sum(axis=1) == 1).all()
+    turn = vector_duplicates.rotation(24)
+    within = [pair for i, j in vector_duplicates.linked_pairs(rows, None, turn, 0.9) for pair in zip(i.tolist(), j.tolist())]
+    assert sorted(within) == list(zip(a.tolist(), b.tolist()))
+    across = [pair for i, j in vector_duplicates.linked_pairs(rows[:300], rows[300:], turn, 0.9) for pair in zip(i.tolist(), j.tolist())]
+    assert sorted(across) == list(zip(*(x.tolist() for x in np.nonzero(near[:300, 300:]))))
+
+
 def test_components_of_a_chain_a_star_and_loops(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, k) for k in range(101, 140)] + [(7, 7), (200, 200), (None, 3)]
     got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a int, b int"), "a", "b").collect()}
