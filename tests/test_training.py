@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import AlsParams
 from shelfrank.operators.evaluation import predict_from_vectors, rmse, with_fold, with_split
-from shelfrank.operators.training import cross_validate, factor_rows, holdout_metrics, summarise_grid, train_als
+from shelfrank.operators.training import cross_validate, factor_rows, holdout_metrics, make_als, summarise_grid, train_als
 from shelfrank.sources.models import ModelExistsError, load_model, save_model, write_factor_model
 
 
@@ -159,3 +159,8 @@ def test_holdout_error_is_that_of_the_rows_both_sides_know(spark):
     test = spark.createDataFrame([(1, 1, 1.0), (2, 2, 6.0), (9, 1, 5.0), (1, 9, 5.0)], "user_idx int, item_id int, rating double")
     found = holdout_metrics(model, train, test).first().asDict()
     assert math.isclose(found["rmse"], math.sqrt((0 + 4) / 2), abs_tol=0.05)
+
+
+def test_fitting_deletes_its_shuffle_files_as_it_goes(spark):
+    """Without frequent checkpoints the shuffle files of every iteration stay until the fit ends."""
+    assert make_als(AlsParams(max_iter=10)).getCheckpointInterval() == 1
