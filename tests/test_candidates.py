@@ -11,6 +11,7 @@ import pytest
 
 from shelfrank.operators import candidates as C
 from shelfrank.operators import requests as R
+from shelfrank.operators import topn
 from shelfrank.operators.topn import top_n_scores
 from shelfrank.plans import candidates
 from tests import brute_force as ref
@@ -174,3 +175,21 @@ def test_positions_become_ranked_books(spark):
     index = spark.createDataFrame([(30, 0), (20, 1), (10, 2), (40, 3)], "book_id bigint, item_pos bigint")
     found = candidates.resolve_item_ids(scores, index, n=3).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(1, 10, 2.5), (2, 20, 2.5), (3, 30, 1.5)]
+
+
+@pytest.mark.parametrize("single", [False, True])
+def test_search_skips_short_books_but_keeps_ties_in_order(single):
+    rng = np.random.default_rng(8)
+    vectors = rng.integers(-8, 9, (9000, 4)) / 8.0  # few different vectors, so many equal scores
+    ids = rng.permutation(len(vectors)).astype(np.int64)
+    queries = np.vstack([rng.integers(-8, 9, (20, 4)) / 8.0, np.zeros((1, 4))])
+    for n in (1, 30, 8000, 10000):
+        best = None
+        for block in np.array_split(np.argsort(-np.linalg.norm(vectors, axis=1)), 3):
+            block = block[np.argsort(-np.linalg.norm(vectors[block], axis=1))]
+            best = topn._search(queries, ids[block], vectors[block], n, best, single)
+        found, scores = topn._ranked(*best)
+        exact = queries @ vectors.T
+        want = np.lexsort((np.broadcast_to(ids, exact.shape), -exact))[:, :n]
+        assert np.array_equal(found, ids[want])
+        assert np.array_equal(scores, np.take_along_axis(exact, want, axis=1))
