@@ -193,3 +193,18 @@ def test_search_skips_short_books_but_keeps_ties_in_order(single):
         want = np.lexsort((np.broadcast_to(ids, exact.shape), -exact))[:, :n]
         assert np.array_equal(found, ids[want])
         assert np.array_equal(scores, np.take_along_axis(exact, want, axis=1))
+
+
+def test_zero_vectors_gather_no_books(monkeypatch):
+    """All books score 0 for a zero vector; gathering them slowed every query scored beside it."""
+    gathered = []
+    merge = topn._with_found
+    monkeypatch.setattr(topn, "_with_found", lambda best, found, n: gathered.append(sum(len(f[0]) for f in found)) or merge(best, found, n))
+    vectors = np.random.default_rng(3).normal(size=(20000, 4))
+    vectors = vectors[np.argsort(-np.linalg.norm(vectors, axis=1))]
+    ids = np.random.default_rng(4).permutation(20000).astype(np.int64)
+    queries = np.vstack([np.zeros((3, 4)), [[1.0, 0.5, 0.0, 0.0]]])
+    found, scores = topn._ranked(*topn._search(queries, ids, vectors, 10, None))
+    assert sum(gathered) < 1000
+    assert np.array_equal(found[:3], np.tile(np.arange(10), (3, 1))) and not scores[:3].any()
+    assert np.array_equal(found[3], ids[np.argsort(-(vectors @ queries[3]))[:10]])
