@@ -25,11 +25,20 @@ from shelfrank.sources.schemas import INTERACTIONS, QUARANTINE
 from shelfrank.streaming.sinks import BATCH_PREFIX, read_batches, write_batch
 
 
-def read_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of raw lines with their file path and split start."""
+def read_landing(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream of raw lines with their file path and split start.
+
+    Every micro-batch has its own fixed cost, so many small files are best
+    limited by bytes: the number of batches then follows the data,
+    not the number of files.  Only one of the two limits may be given.
+    """
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(landing_dir).select(
         "value",
         F.col("_metadata.file_path").alias("_path"),
@@ -72,6 +81,7 @@ def start_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the ingestion stream; each landed file is processed once."""
 
@@ -86,7 +96,7 @@ def start_ingest(
             tagged.unpersist()
 
     writer = (
-        read_landing(spark, landing_dir, max_files_per_trigger)
+        read_landing(spark, landing_dir, max_files_per_trigger, max_bytes_per_trigger)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -121,6 +131,7 @@ def start_quarantine_counts(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running count of quarantined lines per landing file and reason.
 
@@ -128,7 +139,7 @@ def start_quarantine_counts(
     aggregation with checkpointed state (one small row per file and reason);
     each batch writes the complete table to its own folder.
     """
-    raw = read_landing(spark, landing_dir, max_files_per_trigger).select(
+    raw = read_landing(spark, landing_dir, max_files_per_trigger, max_bytes_per_trigger).select(
         _relative(F.col("_path"), landing_dir).alias("src_file"), F.lit(0).cast("bigint").alias("line_no"), "value"
     )
     rejected = L.rejected(L.classify_lines(L.parse_lines(raw)))

@@ -54,6 +54,20 @@ def test_ingest_stream_restart(spark, scratch):
     assert rejected == sorted((r["src_file"], r["line_no"], r["reason"]) for r in batch_rej.collect())
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    root = _local(scratch)
+    for i in range(3):
+        _write(f"{root}/landing", f"a{i}.jsonl", FILE_A)
+    dirs = [f"{root}/{x}" for x in ("landing", "out", "quarantine", "ck")]
+    _run(SL.start_ingest(spark, *dirs, max_bytes_per_trigger=1 << 20))
+    assert [name for name in os.listdir(f"{root}/out") if name.startswith("batch_id=")] == ["batch_id=0"]
+    rows = [(f"a{i}.jsonl", n + 1, v) for i in range(3) for n, v in enumerate(FILE_A)]
+    accepted, _ = L.ingest(spark.createDataFrame(rows, "src_file string, line_no bigint, value string"))
+    assert sorted(tuple(r) for r in SL.read_interactions(spark, f"{root}/out").collect()) == sorted(tuple(r) for r in accepted.collect())
+    _run(SL.start_quarantine_counts(spark, f"{root}/landing", f"{root}/counts", f"{root}/ck2", max_bytes_per_trigger=1 << 20))
+    assert os.path.isdir(f"{root}/counts/batch_id=0") and not os.path.isdir(f"{root}/counts/batch_id=1")
+
+
 def test_serving_stream_equals_batch(spark, sf001, scratch):
     root = _local(scratch)
     records = spark.read.parquet(f"{sf001}/request_records.parquet")
