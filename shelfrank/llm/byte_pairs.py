@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # Remembered pieces and pairs are forgotten together beyond this many, which
 # keeps a Python worker's memory bounded whatever the corpus holds.
 REMEMBERED = 1 << 18
+# Texts whose tokens leave a Python worker together; it never holds those of a whole batch.
+TEXTS_AT_ONCE = 256
 # Texts above this many characters are split lazily instead of into one list.
 LONG_TEXT = 1 << 22
 
@@ -175,6 +178,14 @@ def _shipped(spark: SparkSession, rank_path: str, pattern: str):
     return hashlib.sha256(ranks + pattern.encode()).hexdigest(), spark.sparkContext.broadcast(ranks)
 
 
+def _encoded(codec: BytePairCodec, texts: pa.Array, decode: bool) -> Iterator[pa.Array]:
+    """Packed ids and decoded bytes of a batch of texts, a few texts at a time."""
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        ids = [codec.encode(text) for text in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
+        decoded = [codec.decode(packed) if decode else None for packed in ids]
+        yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+
 def encode_texts(
     df: DataFrame,
     rank_path: str,
@@ -194,12 +205,11 @@ def encode_texts(
     """
     key, ranks = _shipped(df.sparkSession, rank_path, pattern)
 
-    @F.pandas_udf("ids binary, decoded binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids binary, decoded binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(key, ranks, pattern)
         for texts in batches:
-            ids = [codec.encode(text) for text in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": list(map(codec.decode, ids)) if decoded_col else None}, dtype=object)
+            yield from _encoded(codec, texts, decoded_col is not None)
         codec.forget()
 
     columns = [c for c in df.columns if c not in {ids_col, count_col, decoded_col}]

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -334,3 +335,12 @@ def test_digests_of_a_known_text(spark, tmp_path):
     got = {r["doc_id"]: r for r in byte_pairs.token_digests(spark, str(tmp_path)).collect()}
     assert got[1]["decoded_sha256"] == hashlib.sha256(b"hello world").hexdigest()
     assert (got[2]["n_tokens"], got[2]["ids_sha256"]) == (0, hashlib.sha256(b"").hexdigest())
+
+
+def test_token_ids_leave_a_batch_in_small_pieces():
+    codec = byte_pairs.BytePairCodec(byte_pairs.read_ranks(byte_pairs.vocabulary_path()))
+    texts = [f"text {i}" * (i % 3) for i in range(2 * byte_pairs.TEXTS_AT_ONCE + 1)]
+    pieces = list(byte_pairs._encoded(codec, pa.array(texts), decode=True))
+    assert [len(p) for p in pieces] == [byte_pairs.TEXTS_AT_ONCE, byte_pairs.TEXTS_AT_ONCE, 1]
+    rows = [row for piece in pieces for row in piece.to_pylist()]
+    assert rows == [{"ids": codec.encode(text), "decoded": text.encode()} for text in texts]
