@@ -184,6 +184,17 @@ def _unit_pairs(texts: DataFrame, head: pa.Table, units: int) -> np.ndarray:
     return pairs.reshape(units, units)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers in few bytes: their bytes of equal weight lie together, since many are alike, and are compressed."""
+    planes = np.ascontiguousarray(values.reshape(-1, 1).view(np.uint8).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
+
 def _blocks(texts: DataFrame, first: dict[bytes, int], ending_class: np.ndarray, parts: int) -> RDD:
     """The corpus as (key, (word ids, classes to start with, tokens as places among the ids)), dealt out by key.
 
@@ -200,7 +211,7 @@ def _blocks(texts: DataFrame, first: dict[bytes, int], ending_class: np.ndarray,
             start = np.array([first[w] if w in first else ending_class[ending_group(w)] for w in words], dtype=np.uint8)
             key = TaskContext.get().partitionId() + 7919 * made
             return pa.RecordBatch.from_pydict({
-                "key": [key], "ids": [ids[order].tobytes()], "start": [start[order].tobytes()], "tokens": [rank[np.concatenate(found)].tobytes()],
+                "key": [key], "ids": [_packed(ids[order])], "start": [start[order].tobytes()], "tokens": [_packed(rank[np.concatenate(found)])],
             })
 
         made, size, found, places = 0, 0, [], defaultdict()
@@ -229,7 +240,7 @@ def _with_classes(items: Iterator) -> Iterator[tuple[int, np.ndarray, np.ndarray
             continue
         ids, start, found = value
         classes = b"".join(c for _, c in sorted(chosen.pop(key))) if key in chosen else start
-        yield key, np.frombuffer(ids, np.int64), np.frombuffer(classes, np.uint8), np.frombuffer(found, np.int32)
+        yield key, _unpacked(ids, np.int64), np.frombuffer(classes, np.uint8), _unpacked(found, np.int32)
 
 
 def _class_pairs(items: Iterator) -> Iterator[np.ndarray]:
@@ -241,23 +252,38 @@ def _class_pairs(items: Iterator) -> Iterator[np.ndarray]:
     yield total
 
 
+def _cuts(ids: np.ndarray, parts: int) -> np.ndarray:
+    """Where sorted word ids are cut into pieces for the tasks that choose, each of which has a range of all ids."""
+    part = ((ids.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    return np.searchsorted(part, np.arange(parts + 1))
+
+
+def _vocabularies(items: Iterator, parts: int) -> Iterator[tuple]:
+    """The word ids of each block, in pieces for the tasks that choose."""
+    for key, (packed, _, _) in items:
+        ids = _unpacked(packed, np.int64)
+        cuts = _cuts(ids, parts)
+        for p in np.flatnonzero(np.diff(cuts)).tolist():
+            yield p, (key, _packed(ids[cuts[p] : cuts[p + 1]]))
+
+
 def _neighbours(items: Iterator, parts: int) -> Iterator[tuple]:
-    """Each word's counts by class of the next and of the previous token, in pieces for the tasks that choose."""
+    """Each word's counts by class of the next and of the previous token, in pieces for the tasks that choose.
+
+    The words stand in the order of the block's ids, which those tasks have already.
+    """
     for key, ids, classes, found in _with_classes(items):
         own = classes[found]
         cells = [np.unique(found.astype(np.int64) * CLASSES + beside, return_counts=True) for beside in (np.roll(own, -1), np.roll(own, 1))]
-        part = ((ids.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        cuts = np.searchsorted(part, np.arange(parts + 1))
+        cuts = _cuts(ids, parts)
         for p in np.flatnonzero(np.diff(cuts)).tolist():
             a, b = cuts[p], cuts[p + 1]
             packed = []
             for cell, counted in cells:
                 here = slice(*np.searchsorted(cell, [a * CLASSES, b * CLASSES]))
                 row, column = np.divmod(cell[here] - a * CLASSES, CLASSES)
-                # Bytes of equal weight lie together, as most are zero and pack well.
-                n = counted[here].astype("<u4").view(np.uint8).reshape(-1, 4).T
-                packed += [np.bincount(row, minlength=b - a).astype(np.uint8).tobytes(), column.astype(np.uint8).tobytes(), n.tobytes()]
-            yield p, (key, ids[a:b].tobytes(), classes[a:b].tobytes(), *packed)
+                packed += map(_packed, (np.bincount(row, minlength=b - a).astype(np.uint8), column.astype(np.uint8), counted[here].astype(np.uint32)))
+            yield p, (key, classes[a:b].tobytes(), *packed)
 
 
 def _best_classes(after: np.ndarray, before: np.ndarray, home: np.ndarray, between: np.ndarray) -> np.ndarray:
@@ -278,24 +304,26 @@ def _best_classes(after: np.ndarray, before: np.ndarray, home: np.ndarray, betwe
 
 def _choose(items: Iterator, between: np.ndarray | None) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
     """(pieces, word ids, counts, classes) of each part of the vocabulary; without ``between`` no word moves."""
-    parts = defaultdict(list)
+    parts, ids_of = defaultdict(list), {}
     for part, piece in items:
-        parts[part].append(piece)
+        if len(piece) == 2:
+            ids_of[part, piece[0]] = piece[1]
+        else:
+            parts[part].append(piece)
     for part, pieces in parts.items():
-        ids, place = np.unique(np.concatenate([np.frombuffer(p[1], np.int64) for p in pieces]), return_inverse=True)
+        ids, place = np.unique(np.concatenate([_unpacked(ids_of.pop((part, p[0])), np.int64) for p in pieces]), return_inverse=True)
         home, sides = np.zeros(len(ids), dtype=np.int64), np.zeros((2, len(ids), CLASSES))
         at = 0
         for piece in pieces:
-            own = place[at : at + len(piece[1]) // 8]
+            own = place[at : at + len(piece[1])]
             at += len(own)
-            home[own] = np.frombuffer(piece[2], np.uint8)
-            for side, (cells, column, n) in zip(sides, (piece[3:6], piece[6:9])):
-                n = np.ascontiguousarray(np.frombuffer(n, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
-                side[np.repeat(own, np.frombuffer(cells, np.uint8)), np.frombuffer(column, np.uint8)] += n
+            home[own] = np.frombuffer(piece[1], np.uint8)
+            for side, (cells, column, n) in zip(sides, (piece[2:5], piece[5:8])):
+                side[np.repeat(own, _unpacked(cells, np.uint8)), _unpacked(column, np.uint8)] += _unpacked(n, np.uint32)
         best = home.astype(np.uint8)
         for a in range(0, len(ids) if between is not None else 0, 10_000):
             best[a : a + 10_000] = _best_classes(*sides[:, a : a + 10_000], home[a : a + 10_000], between)
-        at = np.cumsum([0, *(len(p[1]) // 8 for p in pieces)])
+        at = np.cumsum([0, *(len(p[1]) for p in pieces)])
         yield [(p[0], (part, best[place[a:b]].tobytes())) for p, a, b in zip(pieces, at, at[1:])], ids, sides[0].sum(1).astype(np.int64), best
 
 
@@ -314,13 +342,15 @@ def exchange_all(texts: DataFrame, first: dict[bytes, int], ending_class: np.nda
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = _blocks(texts, first, ending_class, parts)
     parts = blocks.getNumPartitions()
+    # The ids are the larger part of what the tasks that choose need, and never change: they are sent once for all rounds.
+    vocabularies = blocks.mapPartitions(lambda items: _vocabularies(items, parts)).partitionBy(parts, int)
 
     def pairs_of(state: RDD) -> np.ndarray:
         return state.mapPartitions(_class_pairs).treeReduce(np.add).reshape(CLASSES, CLASSES).astype(float)
 
     state, between, words = blocks, pairs_of(blocks), None
     for _ in range(ROUNDS):
-        gathered = state.mapPartitions(lambda items: _neighbours(items, parts)).partitionBy(parts, int)
+        gathered = state.mapPartitions(lambda items: _neighbours(items, parts)).partitionBy(parts, int).union(vocabularies)
         chosen = gathered.mapPartitions(lambda items, b=between: (c for found in _choose(items, b) for c in found[0])).partitionBy(parts)
         moved = chosen.union(blocks)
         after = pairs_of(moved)

@@ -344,3 +344,15 @@ def test_token_ids_leave_a_batch_in_small_pieces():
     assert [len(p) for p in pieces] == [byte_pairs.TEXTS_AT_ONCE, byte_pairs.TEXTS_AT_ONCE, 1]
     rows = [row for piece in pieces for row in piece.to_pylist()]
     assert rows == [{"ids": codec.encode(text), "decoded": text.encode()} for text in texts]
+
+
+def test_rounds_of_clustering_do_not_send_word_ids_again():
+    ids = np.sort(language_model.word_ids([b"%d" % i for i in range(10_000)]).view(np.uint64)).view(np.int64)
+    found = np.arange(len(ids), dtype=np.int32)
+    block = (0, (language_model._packed(ids), bytes(len(ids)), language_model._packed(found)))
+    sent = list(language_model._neighbours([block], 4))
+    assert sum(len(part) for _, (_, *parts) in sent for part in parts) < ids.nbytes / 2
+    together = [*sent, *language_model._vocabularies([block], 4)]
+    chosen = list(language_model._choose(together, None))
+    assert np.array_equal(np.concatenate([c[1] for c in chosen]), ids)
+    assert all((c[2] == 1).all() for c in chosen)
